@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import audit as A
 from ..operators import bars as B
 from ..operators import decode as D
-from ..schemas import BAR_COLUMNS
+from ..operators import series as S
+from ..operators import stats as ST
+from ..operators import watchlist as WL
+from ..schemas import BAR_COLUMNS, SERIES_COLUMNS, TICK_COLUMNS
 from ..sources.tables import load
 
 
@@ -24,6 +28,18 @@ def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.tick_table(_records(spark, tables_dir))
 
 
+def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.distinct_series(load(spark, tables_dir, "series_points"))
+
+
+def _returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.distinct_series(load(spark, tables_dir, "return_paths"))
+
+
+def _watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return WL.watchlist_symbols(load(spark, tables_dir, "watch_lines"))
+
+
 # --- decoding -----------------------------------------------------------------------------
 
 
@@ -69,3 +85,132 @@ def bar_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quiet_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty 15-second windows per symbol and day between first and last trade."""
     return B.quiet_windows(_ticks(spark, tables_dir), 15)
+
+
+# --- audits and statistics ----------------------------------------------------------------
+
+
+def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range, missing offsets and re-read copies per topic partition of both dumps."""
+    both = _records(spark, tables_dir).unionByName(load(spark, tables_dir, "replay_records"))
+    return A.offset_gaps(both)
+
+
+def retried_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer retries on the trade topic."""
+    return A.retried_records(_records(spark, tables_dir))
+
+
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade records more than 15 s behind an earlier record of their partition."""
+    return A.late_records(_records(spark, tables_dir), 15_000)
+
+
+def symbol_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys spread over several partitions of the trade topic."""
+    return A.symbol_partition_check(_records(spark, tables_dir))
+
+
+def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate trade-to-record delay percentiles per symbol."""
+    return ST.ingest_lag_quantiles(_ticks(spark, tables_dir))
+
+
+def distinct_symbols_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly record counts and approximate distinct symbols."""
+    return ST.distinct_symbols_hourly(D.distinct_records(_records(spark, tables_dir)))
+
+
+def price_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily price percentiles per symbol."""
+    return ST.price_quantiles_daily(_ticks(spark, tables_dir))
+
+
+def top_symbols_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten symbols of greatest volume per UTC day."""
+    return ST.top_symbols_daily(_ticks(spark, tables_dir), 10)
+
+
+# --- watchlist ----------------------------------------------------------------------------
+
+
+def watchlist_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed symbols to follow, one per line with a comma."""
+    return _watchlist(spark, tables_dir)
+
+
+def watchlist_tick_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded ticks of watchlist symbols only."""
+    return WL.filter_to_watchlist(_ticks(spark, tables_dir), _watchlist(spark, tables_dir)).select(
+        *TICK_COLUMNS
+    )
+
+
+def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks, volume and time range per watchlist symbol."""
+    return WL.watchlist_coverage(_watchlist(spark, tables_dir), _ticks(spark, tables_dir))
+
+
+# --- positional series --------------------------------------------------------------------
+
+
+def series_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded ticks as dense positional series with session numbers."""
+    return S.series_index(_ticks(spark, tables_dir))
+
+
+def ticks_count_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of every 60 consecutive ticks of a symbol."""
+    indexed = S.series_index(_ticks(spark, tables_dir))
+    return B.count_bars(indexed, 60, keep_times=True).select(
+        "symbol", "bar_idx", "start_ts", "end_ts", "open", "high", "low", "close", "volume"
+    )
+
+
+def count_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """60-row bars of each positional series with sessions."""
+    return B.count_bars(_series(spark, tables_dir), 60, 390).select(
+        "symbol", "bar_idx", "day", "open", "high", "low", "close", "volume"
+    )
+
+
+def session_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last position of every session of every series."""
+    return S.session_bounds(_series(spark, tables_dir))
+
+
+def series_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-over-row log returns of each series."""
+    return S.log_returns(_series(spark, tables_dir))
+
+
+def reanchor_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series rescaled from its middle row on so that row takes the level 100."""
+    series = _series(spark, tables_dir)
+    anchors = S.series_length(series).select(
+        "symbol", F.floor(F.col("n") / 2).cast("long").alias("k"), F.lit(100.0).alias("level")
+    )
+    return S.reanchor(series, anchors).select(*SERIES_COLUMNS)
+
+
+def compound_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path prices compounded from log returns."""
+    return S.compound_returns(_returns(spark, tables_dir), load(spark, tables_dir, "path_params"))
+
+
+def activity_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path volumes spread by the size of each move."""
+    return S.activity_volume(_returns(spark, tables_dir), load(spark, tables_dir, "path_params"))
+
+
+def path_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full price and volume series per path."""
+    return S.path_series(_returns(spark, tables_dir), load(spark, tables_dir, "path_params"))
+
+
+def path_count_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """60-row bars of the simulated path series."""
+    series = S.path_series(_returns(spark, tables_dir), load(spark, tables_dir, "path_params"))
+    return B.count_bars(series, 60, 390).select(
+        "symbol", "bar_idx", "day", "open", "high", "low", "close", "volume"
+    )
