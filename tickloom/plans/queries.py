@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import anomalies as AN
 from ..operators import audit as A
 from ..operators import bars as B
 from ..operators import decode as D
+from ..operators import frames as FR
+from ..operators import overlay as OV
+from ..operators import placement as PL
+from ..operators import replay as R
 from ..operators import series as S
 from ..operators import stats as ST
 from ..operators import watchlist as WL
 from ..schemas import BAR_COLUMNS, SERIES_COLUMNS, TICK_COLUMNS
+from ..session import run_folder
+from ..sources.csv import read_series_csv, write_series_csv
 from ..sources.tables import load
 
 
@@ -214,3 +221,179 @@ def path_count_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.count_bars(series, 60, 390).select(
         "symbol", "bar_idx", "day", "open", "high", "low", "close", "volume"
     )
+
+
+# --- feed frames --------------------------------------------------------------------------
+
+
+def frame_tick_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade frame unnested into keyed tick records."""
+    return FR.frame_ticks(load(spark, tables_dir, "feed_frames"))
+
+
+def frames_to_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest job's records: ticks of watchlist symbols from trade frames."""
+    return FR.watchlist_frame_ticks(load(spark, tables_dir, "feed_frames"), _watchlist(spark, tables_dir))
+
+
+def frame_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames that yield no tick, with the reason."""
+    return FR.frame_rejects(load(spark, tables_dir, "feed_frames"))
+
+
+def feed_frame_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly frame counts by outcome and the ticks they carried."""
+    return FR.frame_stats(load(spark, tables_dir, "feed_frames"))
+
+
+# --- replay topic -------------------------------------------------------------------------
+
+
+def replay_record_inspect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay records decoded with no schema."""
+    return R.inspect_records(D.distinct_records(load(spark, tables_dir, "replay_records")))
+
+
+def replay_series_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed series rebuilt from the newest record per ticker and position."""
+    return R.rebuild_series(load(spark, tables_dir, "replay_records"))
+
+
+def series_replay_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series as keyed JSON replay records one second apart."""
+    return R.series_records(_series(spark, tables_dir))
+
+
+def series_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series written as headed CSV per symbol, then read back as text."""
+    path = run_folder(spark, "series-csv")
+    write_series_csv(_series(spark, tables_dir), path)
+    return read_series_csv(spark, path)
+
+
+# --- anomaly specs, labels and injection --------------------------------------------------
+
+
+def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "anomaly_specs")
+
+
+def _raw_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "series_points")
+
+
+def anomaly_spec_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomaly specs that cannot be applied, with the first reason."""
+    checked = AN.checked_specs(_raw_series(spark, tables_dir), _specs(spark, tables_dir))
+    return AN.invalid_specs(checked)
+
+
+def _geometry(spark: SparkSession, tables_dir: str, kinds=None) -> DataFrame:
+    return AN.valid_geometry(_raw_series(spark, tables_dir), _specs(spark, tables_dir), kinds)
+
+
+def anomaly_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ground-truth label interval per valid spec."""
+    return AN.labels(_geometry(spark, tables_dir))
+
+
+def labels_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels ranked by position within each series."""
+    return OV.labels_ordered(AN.labels(_geometry(spark, tables_dir)))
+
+
+def _inject_kind(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    series = _raw_series(spark, tables_dir)
+    return AN.inject(series, AN.valid_geometry(series, _specs(spark, tables_dir), [kind]))
+
+
+def inject_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid gap specs applied."""
+    return _inject_kind(spark, tables_dir, "gap")
+
+
+def inject_liquidity_halt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid liquidity halt specs applied."""
+    return _inject_kind(spark, tables_dir, "liquidity_halt")
+
+
+def inject_momentum_ignition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid momentum ignition specs applied."""
+    return _inject_kind(spark, tables_dir, "momentum_ignition")
+
+
+def inject_spoofing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid spoofing specs applied."""
+    return _inject_kind(spark, tables_dir, "spoofing_oscillation")
+
+
+def inject_closing_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid closing imbalance specs applied."""
+    return _inject_kind(spark, tables_dir, "closing_imbalance")
+
+
+def inject_flash_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid flash crash specs applied."""
+    return _inject_kind(spark, tables_dir, "flash_crash")
+
+
+def inject_flash_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid flash spike specs applied."""
+    return _inject_kind(spark, tables_dir, "flash_spike")
+
+
+def inject_fat_finger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series with their valid fat-finger specs applied."""
+    return _inject_kind(spark, tables_dir, "fat_finger")
+
+
+def targeted_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The changed series and label table of applying every valid spec in order."""
+    series = _raw_series(spark, tables_dir)
+    geo = AN.valid_geometry(series, _specs(spark, tables_dir))
+    return AN.inject(series, geo), AN.labels(geo)
+
+
+def targeted_injection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series after applying every valid spec in spec order."""
+    return targeted_run(spark, tables_dir)[0]
+
+
+def random_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The changed series and labels of seeded random placement per request."""
+    series = _series(spark, tables_dir)
+    lengths = S.series_length(series)
+    specs = PL.placed_specs(series, load(spark, tables_dir, "placement_requests"), lengths)
+    geo = AN.geometry(AN.validate(specs, lengths).where(F.col("reason").isNull()))
+    return AN.inject(series, geo, distinct=False), AN.labels(geo)
+
+
+def random_injection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the randomly placed anomalies."""
+    return random_run(spark, tables_dir)[1]
+
+
+def label_tick_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed series rows with the label types covering them."""
+    changed, labels = targeted_run(spark, tables_dir)
+    return OV.label_rows(changed, labels)
+
+
+def label_bar_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count bars of the changed series with the label types touching them."""
+    changed, labels = targeted_run(spark, tables_dir)
+    bars = B.count_bars(changed, 60, 390).select(
+        "symbol", "bar_idx", "day", "open", "high", "low", "close", "volume"
+    )
+    return OV.label_bars(bars, labels, 60)
+
+
+def injected_time_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changed series as ticks one second apart, cut into 15-second bars."""
+    changed = targeted_injection(spark, tables_dir)
+    return B.time_bars(R.series_ticks(changed), "timestamp", 15, order=("idx",)).select(*BAR_COLUMNS)
+
+
+def injected_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changed series as keyed JSON replay records."""
+    return R.series_records(targeted_injection(spark, tables_dir))
