@@ -1,0 +1,61 @@
+"""The Spark injection engine against the sequential implementation on the shared tables."""
+
+import math
+import os
+
+import pandas as pd
+import pytest
+
+from tests import bruteforce as BF
+from tickloom.plans import queries as Q
+
+
+def _tables(d):
+    series = pd.read_parquet(os.path.join(d, "series_points.parquet"))
+    specs = pd.read_parquet(os.path.join(d, "anomaly_specs.parquet"))
+    return series, specs
+
+
+def _assert_same(spark_df, expected):
+    got = {(r.symbol, r.idx): (r.day, r.price, r.volume) for r in spark_df.collect()}
+    exp = {(r.symbol, r.idx): (r.day, r.price, r.volume) for r in expected.itertuples()}
+    assert got.keys() == exp.keys()
+    for k, (day, p, v) in exp.items():
+        gd, gp, gv = got[k]
+        assert gd == day
+        assert math.isclose(gp, p, rel_tol=1e-9, abs_tol=1e-300), (k, gp, p)
+        if pd.isna(v):
+            assert gv is None, k
+        else:
+            assert math.isclose(gv, v, rel_tol=1e-9), (k, gv, v)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_targeted_matches_sequential(spark, data_root, odd_dir, which):
+    d = odd_dir if which == "odd" else os.path.join(data_root, which)
+    series, specs = _tables(d)
+    expected, labels = BF.targeted(series, specs)
+    _assert_same(Q.targeted_injection(spark, d), expected)
+    got = sorted((r.symbol, r.spec_id, r.start_idx, r.end_idx) for r in Q.anomaly_labels(spark, d).collect())
+    assert got == sorted(labels)
+
+
+def test_validation_matches_sequential(spark, odd_dir):
+    series, specs = _tables(odd_dir)
+    lengths = (series.groupby("symbol")["idx"].max() + 1).to_dict()
+    exp = set()
+    for s in specs.drop_duplicates().to_dict("records"):
+        reason = BF.validate(s, lengths.get(s["symbol"]))
+        if reason:
+            exp.add((s["symbol"], s["spec_id"], s["kind"], reason))
+    got = {tuple(r) for r in Q.anomaly_spec_validation(spark, odd_dir).collect()}
+    assert got == exp
+
+
+@pytest.mark.parametrize("kind,query", [
+    ("gap", Q.inject_gap), ("flash_crash", Q.inject_flash_crash), ("spoofing_oscillation", Q.inject_spoofing),
+])
+def test_single_kind_matches_sequential(spark, sf001, kind, query):
+    series, specs = _tables(sf001)
+    expected, _ = BF.targeted(series, specs, kinds={kind})
+    _assert_same(query(spark, sf001), expected)
