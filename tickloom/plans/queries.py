@@ -14,6 +14,7 @@ from ..operators import anomalies as AN
 from ..operators import audit as A
 from ..operators import bars as B
 from ..operators import decode as D
+from ..operators import detect as DT
 from ..operators import frames as FR
 from ..operators import overlay as OV
 from ..operators import placement as PL
@@ -23,6 +24,7 @@ from ..operators import stats as ST
 from ..operators import watchlist as WL
 from ..schemas import BAR_COLUMNS, SERIES_COLUMNS, TICK_COLUMNS
 from ..session import run_folder
+from . import models as M
 from ..sources.csv import read_series_csv, write_series_csv
 from ..sources.tables import load
 
@@ -397,3 +399,36 @@ def injected_time_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def injected_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changed series as keyed JSON replay records."""
     return R.series_records(targeted_injection(spark, tables_dir))
+
+
+# --- detectors ----------------------------------------------------------------------------
+
+
+def outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label-free robust outlier score of every series row."""
+    return DT.outlier_scores(_series(spark, tables_dir))
+
+
+def volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """EWMA volatility forecasts of every price series and return path."""
+    series = DT.ewma_volatility(S.log_returns(_series(spark, tables_dir))).withColumn("source", F.lit("series_points"))
+    paths = DT.ewma_volatility(_returns(spark, tables_dir).select("symbol", "idx", "log_return")).withColumn(
+        "source", F.lit("return_paths")
+    )
+    return series.unionByName(paths).select(
+        "source", "symbol", "n_returns", "last_idx", "realized_vol", "ewma_vol", "vol_10_steps"
+    )
+
+
+def return_model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal AR(1) residuals of every series with large-residual flags."""
+    return DT.return_model_residuals(_series(spark, tables_dir))
+
+
+def anomaly_detector_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out row scores of a detector trained on randomly injected series."""
+    run = M.train_and_score(
+        spark, load(spark, tables_dir, "series_points"), load(spark, tables_dir, "placement_requests"),
+        run_folder(spark, "detector"),
+    )
+    return spark.read.parquet(run.scores)
