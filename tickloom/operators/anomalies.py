@@ -59,6 +59,35 @@ KINDS: dict[str, Kind] = {
 
 FIRST_LEG_MUST_FIT = ("momentum_ignition", "flash_crash", "flash_spike")
 
+
+@dataclass(frozen=True)
+class CustomKind:
+    """A caller-supplied anomaly transform, run by the same engine as the built-in kinds.
+
+    Span builders take Columns ``(s, d, n)`` and return Columns: ``shape_end``
+    (rows ``[s, shape_end)`` take the shape), ``volume_end`` (volume is multiplied
+    by ``vol_mult`` on ``[s, volume_end)``), ``tail`` (the row from which later
+    prices are rescaled, or None for no tail), ``label_end`` and ``first_leg``
+    (``d1`` of a two-leg ramp). ``levels(b, m, q, s)`` returns the shape constants
+    ``(c1, c2, c3)`` of ``family`` and the tail level, given the base price ``b``.
+    """
+
+    name: str
+    label: str
+    family: str | None
+    levels: object
+    shape_end: object
+    volume_end: object
+    label_end: object
+    tail: object = None
+    first_leg: object = None
+    duration: int | None = None
+    magnitude: float | None = None
+    recovery: float | None = None
+    vol_mult: float = 1.0
+    vol_from_spec: bool = True
+
+
 # Width of the position buckets used to range-join segments to series rows.
 SEGMENT_BUCKET = 1 << 14
 
@@ -71,22 +100,29 @@ def _per_kind(kind: Column, values: dict, default=None) -> Column:
     return expr if default is None else expr.otherwise(default)
 
 
-def _default(kind: Column, field: str) -> Column:
-    return _per_kind(kind, {k: getattr(v, field) for k, v in KINDS.items()})
+def _default(kind: Column, field: str, reg: dict | None = None) -> Column:
+    return _per_kind(kind, {k: getattr(v, field) for k, v in (reg or KINDS).items()})
 
 
 # --- validation and geometry --------------------------------------------------------------
 
 
-def validate(specs: DataFrame, lengths: DataFrame) -> DataFrame:
+def _registry(custom=()) -> dict:
+    reg = dict(KINDS)
+    reg.update({c.name: c for c in custom})
+    return reg
+
+
+def validate(specs: DataFrame, lengths: DataFrame, custom=()) -> DataFrame:
     """Specs (distinct rows) with ``n`` and ``reason``: null for a valid spec, else the
     first of unknown_kind, unknown_symbol, bad_duration, bad_start, bad_day_end."""
     kind = F.col("kind")
-    d = F.coalesce(F.col("duration"), _default(kind, "duration"))
+    reg = _registry(custom)
+    d = F.coalesce(F.col("duration"), _default(kind, "duration", reg))
     s = F.col("start_idx")
     n = F.col("n")
     e = F.col("day_end")
-    known = kind.isin(list(KINDS))
+    known = kind.isin(list(reg))
     bad_start = (kind != "closing_imbalance") & (
         s.isNull() | (s < 0) | (s >= n) | (kind.isin(list(FIRST_LEG_MUST_FIT)) & (s + d > n))
     )
@@ -109,7 +145,7 @@ def invalid_specs(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("symbol", "spec_id", "kind", "reason")
 
 
-def geometry(valid: DataFrame) -> DataFrame:
+def geometry(valid: DataFrame, custom=()) -> DataFrame:
     """Fill defaults and add each spec's spans.
 
     Adds ``d``, ``m``, ``q``, ``v`` (filled parameters), ``s`` (effective start),
@@ -119,6 +155,7 @@ def geometry(valid: DataFrame) -> DataFrame:
     """
     kind = F.col("kind")
     n = F.col("n")
+    reg = _registry(custom)
     g = valid.select(
         "symbol",
         "spec_id",
@@ -126,13 +163,13 @@ def geometry(valid: DataFrame) -> DataFrame:
         "n",
         F.col("start_idx").alias("_start"),
         F.col("day_end").alias("e"),
-        F.coalesce(F.col("duration").cast("long"), _default(kind, "duration").cast("long")).alias("d"),
-        F.coalesce(F.col("magnitude"), _default(kind, "magnitude")).alias("m"),
-        F.coalesce(F.col("recovery"), _default(kind, "recovery")).alias("q"),
+        F.coalesce(F.col("duration").cast("long"), _default(kind, "duration", reg).cast("long")).alias("d"),
+        F.coalesce(F.col("magnitude"), _default(kind, "magnitude", reg)).alias("m"),
+        F.coalesce(F.col("recovery"), _default(kind, "recovery", reg)).alias("q"),
         F.when(
-            kind.isin([k for k, v in KINDS.items() if v.vol_from_spec]),
-            F.coalesce(F.col("vol_mult"), _default(kind, "vol_mult")),
-        ).otherwise(_default(kind, "vol_mult")).alias("vmult"),
+            kind.isin([k for k, v in reg.items() if v.vol_from_spec]),
+            F.coalesce(F.col("vol_mult"), _default(kind, "vol_mult", reg)),
+        ).otherwise(_default(kind, "vol_mult", reg)).alias("vmult"),
     )
     s, d, e = F.col("s"), F.col("d"), F.col("e")
     g = g.withColumn(
@@ -151,13 +188,14 @@ def geometry(valid: DataFrame) -> DataFrame:
             "flash_crash": crash_end,
             "flash_spike": crash_end,
             "fat_finger": s + 1,
+            **{c.name: c.shape_end(s, d, n) for c in custom},
         },
     )
     g = g.withColumn("shape_lo", s).withColumn("shape_hi", shape_hi)
     hi = F.col("shape_hi")
     vol_hi = _per_kind(
         kind,
-        {"gap": s + 1, "momentum_ignition": s + d},
+        {"gap": s + 1, "momentum_ignition": s + d, **{c.name: c.volume_end(s, d, n) for c in custom}},
         default=hi,
     )
     tail = _per_kind(
@@ -166,10 +204,15 @@ def geometry(valid: DataFrame) -> DataFrame:
             "gap": s,
             "liquidity_halt": F.lit(None).cast("long"),
             "fat_finger": s + 1,
+            **{c.name: (c.tail(s, d, n) if c.tail else F.lit(None).cast("long")) for c in custom},
         },
         default=hi,
     )
-    label_end = _per_kind(kind, {"gap": s + 1, "liquidity_halt": s + d}, default=hi)
+    label_end = _per_kind(
+        kind,
+        {"gap": s + 1, "liquidity_halt": s + d, **{c.name: c.label_end(s, d, n) for c in custom}},
+        default=hi,
+    )
     family = _per_kind(
         kind,
         {
@@ -177,12 +220,16 @@ def geometry(valid: DataFrame) -> DataFrame:
             "liquidity_halt": "flat",
             "fat_finger": "flat",
             "spoofing_oscillation": "alternate",
+            **{c.name: F.lit(c.family).cast("string") for c in custom},
         },
         default=F.lit("ramp2"),
     )
     d1 = _per_kind(
         kind,
-        {"closing_imbalance": e - s, "momentum_ignition": d, "flash_crash": d, "flash_spike": d},
+        {
+            "closing_imbalance": e - s, "momentum_ignition": d, "flash_crash": d, "flash_spike": d,
+            **{c.name: (c.first_leg(s, d, n) if c.first_leg else F.lit(None).cast("long")) for c in custom},
+        },
     )
     return (
         g.withColumn("vol_lo", s)
@@ -190,7 +237,7 @@ def geometry(valid: DataFrame) -> DataFrame:
         .withColumn("tail_row", F.when(tail < n, tail))
         .withColumn("d1", d1.cast("long"))
         .withColumn("family", family)
-        .withColumn("type", _default(kind, "label"))
+        .withColumn("type", _default(kind, "label", reg))
         .withColumn("start_idx", s)
         .withColumn("end_idx", label_end)
         .drop("_start")
@@ -227,8 +274,10 @@ SEGMENT_SCHEMA = T.StructType(
 )
 
 
-def _levels(kind: str, b: float, m: float, q: float, s: int):
+def _levels(kind: str, b: float, m: float, q: float, s: int, custom: dict | None = None):
     """Shape constants (c1, c2, c3) and tail level for base price ``b``."""
+    if custom and kind in custom:
+        return custom[kind].levels(b, m, q, s)
     if kind == "gap":
         return (None, None, None), b * (1 + m)
     if kind == "liquidity_halt":
@@ -259,7 +308,7 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
 
 
-def fold_specs(rows: list[dict]) -> list[dict]:
+def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
     """Segments of one symbol's series from its valid specs in application order.
 
     ``rows`` carry the geometry plus ``p_s`` and ``p_tail``: the original prices at
@@ -287,7 +336,7 @@ def fold_specs(rows: list[dict]) -> list[dict]:
             if sp[k] is not None:
                 sp[k] = int(sp[k])
         b = price_before(sp["s"], float(row["p_s"]))
-        c, level = _levels(sp["kind"], b, sp["m"] or 0.0, sp["q"] or 0.0, sp["s"])
+        c, level = _levels(sp["kind"], b, sp["m"] or 0.0, sp["q"] or 0.0, sp["s"], custom)
         sp["c"] = c
         sp["f"] = 1.0
         if sp["tail_row"] is not None:
@@ -332,8 +381,8 @@ def fold_specs(rows: list[dict]) -> list[dict]:
     return out
 
 
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    segs = fold_specs(pdf.to_dict("records"))
+def _fold_group(pdf: pd.DataFrame, custom: dict | None = None) -> pd.DataFrame:
+    segs = fold_specs(pdf.to_dict("records"), custom)
     return pd.DataFrame(segs, columns=[f.name for f in SEGMENT_SCHEMA.fields])
 
 
@@ -351,13 +400,18 @@ def _point_prices(series: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
-def segments(series: DataFrame, geo: DataFrame) -> DataFrame:
+def segments(series: DataFrame, geo: DataFrame, custom=()) -> DataFrame:
     """Elementary segments of every series with at least one valid spec."""
     prices = _point_prices(series, geo)
     at_s = prices.select("symbol", F.col("idx").alias("s"), F.col("price").alias("p_s"))
     at_t = prices.select("symbol", F.col("idx").alias("tail_row"), F.col("price").alias("p_tail"))
     fold_in = geo.join(at_s, ["symbol", "s"], "left").join(at_t, ["symbol", "tail_row"], "left")
-    return fold_in.select(*FOLD_INPUT).groupBy("symbol").applyInPandas(_fold_group, SEGMENT_SCHEMA)
+    by_name = {c.name: c for c in custom}
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fold_group(pdf, by_name)
+
+    return fold_in.select(*FOLD_INPUT).groupBy("symbol").applyInPandas(fold, SEGMENT_SCHEMA)
 
 
 def apply_segments(series: DataFrame, segs: DataFrame, bucket: int = SEGMENT_BUCKET) -> DataFrame:
@@ -392,21 +446,23 @@ def _lengths(series: DataFrame) -> DataFrame:
     return series.groupBy("symbol").agg((F.max("idx") + 1).cast("long").alias("n"))
 
 
-def checked_specs(series: DataFrame, specs: DataFrame) -> DataFrame:
+def checked_specs(series: DataFrame, specs: DataFrame, custom=()) -> DataFrame:
     """Distinct specs with series length and validation reason."""
-    return validate(specs, _lengths(series))
+    return validate(specs, _lengths(series), custom)
 
 
-def valid_geometry(series: DataFrame, specs: DataFrame, kinds: Iterable[str] | None = None) -> DataFrame:
+def valid_geometry(
+    series: DataFrame, specs: DataFrame, kinds: Iterable[str] | None = None, custom=()
+) -> DataFrame:
     """Geometry of the valid specs, optionally restricted to some kinds."""
-    checked = checked_specs(series, specs)
+    checked = checked_specs(series, specs, custom)
     valid = checked.where(F.col("reason").isNull())
     if kinds is not None:
         valid = valid.where(F.col("kind").isin(list(kinds)))
-    return geometry(valid)
+    return geometry(valid, custom)
 
 
-def inject(series: DataFrame, geo: DataFrame, distinct: bool = True) -> DataFrame:
+def inject(series: DataFrame, geo: DataFrame, distinct: bool = True, custom=()) -> DataFrame:
     """The changed series after applying the specs described by ``geo`` in spec order.
 
     ``series`` may hold repeated (symbol, idx) rows; they are collapsed first.
@@ -414,6 +470,6 @@ def inject(series: DataFrame, geo: DataFrame, distinct: bool = True) -> DataFram
     the small fold from being recomputed.
     """
     geo = geo.checkpoint(eager=True)
-    segs = segments(series, geo).checkpoint(eager=True)
+    segs = segments(series, geo, custom).checkpoint(eager=True)
     base = series.dropDuplicates(["symbol", "idx"]) if distinct else series
     return apply_segments(base.select(*SERIES_COLUMNS), segs)
