@@ -32,17 +32,25 @@ def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     may differ. A missing field, JSON null or a value of the wrong JSON type
     (quoted number, fractional trade time, non-text symbol) gives null for that
     field only; undecodable values give four nulls. No record is dropped.
-    Works on streaming input.
+    The payload is parsed once into a struct column and the fields are read from
+    it. Works on streaming input.
     """
-    d = decode_payload("value")
-    return records.select(
+    parsed = records.select(
         "partition",
         "offset",
         utf8("key").alias("symbol"),
-        d["p"].alias("price"),
-        d["v"].alias("volume"),
-        d["t"].alias("unix_timestamp"),
-        variant_text(d["s"]).alias("ticker"),
+        decode_payload("value").alias("_d"),
+        "timestamp",
+        *keep,
+    )
+    return parsed.select(
+        "partition",
+        "offset",
+        "symbol",
+        F.col("_d.p").alias("price"),
+        F.col("_d.v").alias("volume"),
+        F.col("_d.t").alias("unix_timestamp"),
+        variant_text(F.col("_d.s")).alias("ticker"),
         "timestamp",
         *keep,
     )
@@ -58,24 +66,22 @@ def quarantine(records: DataFrame) -> DataFrame:
 
     ``missing`` names the failed payload fields in the order s, p, t, v.
     """
-    d = decode_payload("value")
-    checks = F.array(
-        F.when(variant_text(d["s"]).isNull(), F.lit("s")),
-        F.when(d["p"].isNull(), F.lit("p")),
-        F.when(d["t"].isNull(), F.lit("t")),
-        F.when(d["v"].isNull(), F.lit("v")),
+    parsed = distinct_records(records).select(
+        "partition",
+        "offset",
+        utf8("key").alias("key"),
+        utf8("value").alias("value"),
+        decode_payload("value").alias("_d"),
     )
-    return (
-        distinct_records(records)
-        .select(
-            "partition",
-            "offset",
-            utf8("key").alias("key"),
-            utf8("value").alias("value"),
-            F.filter(checks, lambda x: x.isNotNull()).alias("missing"),
-        )
-        .where(F.size("missing") > 0)
+    checks = F.array(
+        F.when(variant_text(F.col("_d.s")).isNull(), F.lit("s")),
+        F.when(F.col("_d.p").isNull(), F.lit("p")),
+        F.when(F.col("_d.t").isNull(), F.lit("t")),
+        F.when(F.col("_d.v").isNull(), F.lit("v")),
     )
+    return parsed.select(
+        "partition", "offset", "key", "value", F.filter(checks, lambda x: x.isNotNull()).alias("missing")
+    ).where(F.size("missing") > 0)
 
 
 def key_ticker_mismatch(ticks: DataFrame) -> DataFrame:
