@@ -466,8 +466,9 @@ def inject(series: DataFrame, geo: DataFrame, distinct: bool = True, custom=())
     """The changed series after applying the specs described by ``geo`` in spec order.
 
     ``series`` may hold repeated (symbol, idx) rows; they are collapsed first.
-    The spec geometry is materialised in the checkpoint folder, which also keeps
-    the small fold from being recomputed.
+    The spec geometry and the segments are small; both are checkpointed in the
+    shared folder, which cuts their lineage (lengths, lookups, the fold) so the
+    final pass plans them as plain small tables and never recomputes the fold.
     """
     geo = geo.checkpoint(eager=True)
     segs = segments(series, geo, custom).checkpoint(eager=True)
