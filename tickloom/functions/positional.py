@@ -21,12 +21,15 @@ def dense_positions(
     order: Sequence[Column],
     chunk: Column,
     out: str = "idx",
+    chunk_columns=None,
 ) -> DataFrame:
     """Number rows 0, 1, 2, ... per key in ``order``.
 
     ``chunk`` must be monotone in ``order`` within a key (for example an hour bucket
     of the time that leads the order). Rows are numbered inside ``(key, chunk)``;
     each chunk then gets the running count of the chunks before it.
+    ``chunk_columns``, given the per-chunk table (keys, ``_chunk``), may add
+    columns that every row of the chunk receives through the same join.
     """
     keys = list(keys)
     staged = df.withColumn("_chunk", chunk)
@@ -39,6 +42,8 @@ def dense_positions(
     offsets = counts.withColumn(
         "_base", F.coalesce(F.sum("_n").over(w_chunks), F.lit(0)).cast("long")
     ).drop("_n")
+    if chunk_columns is not None:
+        offsets = chunk_columns(offsets)
     w_rows = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     numbered = staged.withColumn("_rn", F.row_number().over(w_rows))
     return (

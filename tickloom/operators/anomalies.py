@@ -136,7 +136,7 @@ def validate(specs: DataFrame, lengths: DataFrame, custom=()) -> DataFrame:
     )
     return (
         specs.distinct()
-        .join(F.broadcast(lengths), "symbol", "left")
+        .join(lengths, "symbol", "left")
         .withColumn("reason", reason)
     )
 
@@ -395,7 +395,7 @@ def _point_prices(series: DataFrame, geo: DataFrame) -> DataFrame:
     )
     return (
         series.select("symbol", "idx", "price")
-        .join(F.broadcast(pts), ["symbol", "idx"], "left_semi")
+        .join(pts, ["symbol", "idx"], "left_semi")
         .dropDuplicates(["symbol", "idx"])
     )
 

@@ -94,21 +94,40 @@ def roll_up(bars: DataFrame, width_seconds: int) -> DataFrame:
 
 
 def multi_width_bars(bars: DataFrame, base_width: int, widths: Sequence[int]) -> DataFrame:
-    """Bars of several widths in one table, all rolled up from ``base_width`` bars."""
-    out = None
+    """Bars of several widths in one table, all rolled up from ``base_width`` bars.
+
+    Each base bar is repeated once per width and every width is aggregated in the
+    same pass, so the ticks are read and aggregated only once.
+    """
     for w in widths:
         if w % base_width:
             raise ValueError(f"width {w} is not a multiple of {base_width}")
-        level = bars if w == base_width else roll_up(bars, w)
-        level = level.select(
-            F.lit(int(w)).alias("width_seconds"),
+    per_width = bars.select(
+        F.explode(F.array(*[F.lit(int(w)) for w in widths])).alias("width_seconds"),
+        "symbol",
+        epoch_micros("window.start").alias("_fine"),
+        "open", "high", "low", "close", "volume",
+    )
+    w_us = F.col("width_seconds").cast("long") * F.lit(MICROS_PER_SECOND)
+    start = F.floor(F.col("_fine") / w_us) * w_us
+    return (
+        per_width.withColumn("_start", start)
+        .groupBy("width_seconds", "symbol", "_start")
+        .agg(
+            F.min_by("open", "_fine").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "_fine").alias("close"),
+            F.sum("volume").alias("volume"),
+        )
+        .select(
+            "width_seconds",
             "symbol",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            F.timestamp_micros("_start").alias("window_start"),
+            F.timestamp_micros(F.col("_start") + w_us).alias("window_end"),
             "open", "high", "low", "close", "volume",
         )
-        out = level if out is None else out.unionByName(level)
-    return out
+    )
 
 
 def count_bars(

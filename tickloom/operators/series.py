@@ -25,25 +25,31 @@ def series_index(ticks: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Dense zero-based positions per symbol ordered by (timestamp, partition, offset).
 
     ``day`` is the dense rank of the symbol's UTC dates. Rows are numbered inside
-    hourly chunks and shifted by the counts of earlier chunks, so one busy symbol
-    is spread over many tasks.
+    time chunks (hourly by default, which must divide a day) and shifted by the
+    counts of earlier chunks; the day rank is computed on the small chunk table
+    and arrives through the same join, so one busy symbol is spread over many
+    tasks.
     """
+    if 86_400 % chunk_seconds:
+        raise ValueError("chunk_seconds must divide a day")
     t = ticks.where(F.col("symbol").isNotNull())
+
+    def with_day(chunks: DataFrame) -> DataFrame:
+        dated = chunks.withColumn("_date", utc_date("_chunk"))
+        ranks = dated.select("symbol", "_date").distinct().withColumn(
+            "day",
+            (F.dense_rank().over(Window.partitionBy("symbol").orderBy("_date")) - 1).cast("long"),
+        )
+        return dated.join(ranks, ["symbol", "_date"]).drop("_date")
+
     numbered = dense_positions(
         t,
         ["symbol"],
         [F.col("timestamp"), F.col("partition"), F.col("offset")],
         chunk=floor_to("timestamp", chunk_seconds),
+        chunk_columns=with_day,
     )
-    dated = numbered.withColumn("_date", utc_date("timestamp"))
-    days = dated.select("symbol", "_date").distinct()
-    days = days.withColumn(
-        "day",
-        (F.dense_rank().over(Window.partitionBy("symbol").orderBy("_date")) - 1).cast("long"),
-    )
-    return dated.join(days, ["symbol", "_date"]).select(
-        "symbol", "idx", "day", "timestamp", "price", "volume"
-    )
+    return numbered.select("symbol", "idx", "day", "timestamp", "price", "volume")
 
 
 def session_bounds(series: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def compound_returns(
 
     Null returns add 0. Paths without a params row give no rows.
     """
-    r = returns.join(F.broadcast(params.select("symbol", "start_price")), "symbol")
+    r = returns.join(params.select("symbol", "start_price"), "symbol")
     summed = running_sum(
         r, ["symbol"], "idx", F.coalesce(F.col("log_return"), F.lit(0.0)), "_cum", chunk_size
     )
@@ -73,7 +79,7 @@ def compound_returns(
 
 def activity_volume(returns: DataFrame, params: DataFrame) -> DataFrame:
     """``vol_level * (0.4 + 0.6 * |r| / mean|r|)``; null where r is null or mean|r| is 0."""
-    r = returns.join(F.broadcast(params.select("symbol", "vol_level")), "symbol")
+    r = returns.join(params.select("symbol", "vol_level"), "symbol")
     mean_abs = r.groupBy("symbol").agg(F.avg(F.abs("log_return")).alias("_a"))
     ratio = F.try_divide(F.abs("log_return"), F.col("_a"))
     vol = F.when(F.col("_a") != 0, F.col("vol_level") * (F.lit(0.4) + F.lit(0.6) * ratio))
@@ -100,11 +106,11 @@ def reanchor(series: DataFrame, anchors: DataFrame) -> DataFrame:
     the row is absent; later returns are preserved.
     """
     at_k = series.join(
-        F.broadcast(anchors.select("symbol", F.col("k").alias("idx"), "level")), ["symbol", "idx"]
+        anchors.select("symbol", F.col("k").alias("idx"), "level"), ["symbol", "idx"]
     ).select("symbol", F.col("idx").alias("_k"), F.try_divide(F.col("level"), F.col("price")).alias("_f"))
     at_k = at_k.where(F.col("_f").isNotNull())
     scaled = F.when(F.col("idx") >= F.col("_k"), F.col("price") * F.col("_f")).otherwise(F.col("price"))
-    return series.join(F.broadcast(at_k), "symbol", "left").select(
+    return series.join(at_k, "symbol", "left").select(
         "symbol",
         "idx",
         "day",
