@@ -18,7 +18,7 @@ from ..operators import series as S
 from ..operators import watchlist as WL
 from ..schemas import BAR_COLUMNS, LABEL_COLUMNS
 from ..sources.csv import write_series_csv
-from ..sources.topic import SEQ_BITS, to_record_layout
+from ..sources.topic import SEQ_BITS, to_record_layout, write_records
 from ..streaming.jobs import read_frames
 
 
@@ -114,7 +114,7 @@ def series_to_replay(series: DataFrame, topic: str = "series-replay", partitions
     sent = R.series_ticks(series, start, delay_seconds)
     return to_record_layout(
         recs.join(sent.select("symbol", "idx", "timestamp"), ["symbol", "idx"]),
-        topic, partitions, F.col("timestamp"), F.col("idx"),
+        topic, partitions, F.col("timestamp"), F.col("idx"), unique_order=False,
     )
 
 
@@ -126,7 +126,7 @@ def series_to_trade_records(series: DataFrame, topic: str = "trades", partitions
         F.floor(epoch_micros("timestamp") / 1000).alias("t"), F.col("volume").alias("v"),
     ))
     keyed = ticks.select(F.encode("symbol", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"), "idx", "timestamp")
-    return to_record_layout(keyed, topic, partitions, F.col("timestamp"), F.col("idx"))
+    return to_record_layout(keyed, topic, partitions, F.col("timestamp"), F.col("idx"), unique_order=False)
 
 
 # --- bar table upsert ---------------------------------------------------------------------
@@ -187,3 +187,20 @@ def upsert_bars(
         .parquet(table)
     )
     return read_bar_table(spark, table)
+
+
+def replay_job(series: DataFrame, target: str, fmt: str = "parquet", topic: str = "series-replay",
+               start: str = R.REPLAY_START, delay_seconds: float = 1.0) -> None:
+    """The replay producer: write a series table to the replay topic (or a folder in its layout)."""
+    write_records(series_to_replay(series, topic, start=start, delay_seconds=delay_seconds), target, topic, fmt)
+
+
+def injected_ticks_job(spark: SparkSession, series: DataFrame, specs: DataFrame, target: str,
+                       fmt: str = "parquet", topic: str = "trades") -> DataFrame:
+    """Inject the specs and write the changed series as trade ticks one second apart.
+
+    Returns the 15-second bars the bar job makes of those ticks.
+    """
+    changed = AN.inject(series, AN.valid_geometry(series, specs))
+    write_records(series_to_trade_records(changed, topic), target, topic, fmt)
+    return B.time_bars(R.series_ticks(changed), "timestamp", 15, order=("idx",)).select(*BAR_COLUMNS)
