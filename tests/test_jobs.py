@@ -99,3 +99,26 @@ def test_injected_ticks_job_round_trip(spark, sf001):
     replay_to = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/replay"
     JB.replay_job(Q._series(spark, sf001), replay_to)
     assert spark.read.parquet(replay_to).count() == Q._series(spark, sf001).count()
+
+
+def test_ingest_reads_the_watchlist_file(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [r.line for r in load(spark, sf001, "watch_lines").orderBy("line_no").collect()]
+    with open(f"{root}/watchlist.txt", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from tickloom.operators import watchlist as WL
+    from tickloom.sources.watchfile import read_watch_file
+
+    parsed = WL.watchlist_symbols(read_watch_file(spark, f"{root}/watchlist.txt"))
+    compare_rows(parsed.collect(), Q.watchlist_symbols(spark, sf001).collect(), parsed.columns, ["line_no"])
+    JB.run_ingest(spark, sf001, f"{root}/watchlist.txt", f"{root}/topic", f"{root}/ck", glob="feed_frames.parquet")
+    assert spark.read.parquet(f"{root}/topic").count() == Q.frames_to_records(spark, sf001).count()
+
+
+def test_validation_job(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/quarantine"
+    paths = JB.validation_job(spark, load(spark, sf001, "feed_frames"), load(spark, sf001, "tick_records"),
+                              load(spark, sf001, "series_points"), load(spark, sf001, "anomaly_specs"), out)
+    assert spark.read.parquet(paths["frame_rejects"]).count() == Q.frame_rejects(spark, sf001).count()
+    assert spark.read.parquet(paths["decode_quarantine"]).count() == Q.decode_quarantine(spark, sf001).count()
+    assert spark.read.parquet(paths["rejected_specs"]).count() == Q.anomaly_spec_validation(spark, sf001).count()

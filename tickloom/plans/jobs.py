@@ -18,6 +18,7 @@ from ..operators import series as S
 from ..operators import watchlist as WL
 from ..schemas import BAR_COLUMNS, LABEL_COLUMNS
 from ..sources.csv import write_series_csv
+from ..sources.watchfile import read_watch_file
 from ..sources.topic import SEQ_BITS, to_record_layout, write_records
 from ..streaming.jobs import read_frames
 
@@ -75,7 +76,7 @@ def ingest_frames(frames: DataFrame, watch_lines: DataFrame, topic: str = "trade
 def run_ingest(
     spark: SparkSession,
     frames_source: str,
-    watch_lines: DataFrame,
+    watch_lines: DataFrame | str,
     target: str,
     checkpoint: str,
     trigger: str = "available",
@@ -85,12 +86,17 @@ def run_ingest(
 ):
     """The ingest job: frames in, one keyed record per watchlist tick out.
 
+    ``watch_lines`` is the watchlist file's path or its lines as a table.
+
     Runs over a frame stream (``trigger`` a processing interval) or once over the
     stored frames (``"available"``); malformed frames are skipped. Output goes to
     a Kafka topic (``fmt="kafka"``, ``target`` = bootstrap servers) or to a
     parquet folder in the record layout. The checkpoint makes a restart neither
     repeat nor lose records.
     """
+    if isinstance(watch_lines, str):
+        # a stream may not carry the line numbering, so the small table is materialised
+        watch_lines = read_watch_file(spark, watch_lines).checkpoint(eager=True)
     records = ingest_frames(read_frames(spark, frames_source, glob), watch_lines, topic)
     if fmt == "kafka":
         w = (
@@ -204,3 +210,18 @@ def injected_ticks_job(spark: SparkSession, series: DataFrame, specs: DataFrame,
     changed = AN.inject(series, AN.valid_geometry(series, specs))
     write_records(series_to_trade_records(changed, topic), target, topic, fmt)
     return B.time_bars(R.series_ticks(changed), "timestamp", 15, order=("idx",)).select(*BAR_COLUMNS)
+
+
+def validation_job(spark: SparkSession, frames: DataFrame, records: DataFrame, series: DataFrame,
+                   specs: DataFrame, out: str) -> dict[str, str]:
+    """Write the three quarantine tables: rejected frames, undecodable trade records
+    and anomaly specs that cannot be applied, each with its reason."""
+    paths = {
+        "frame_rejects": f"{out}/frame_rejects",
+        "decode_quarantine": f"{out}/decode_quarantine",
+        "rejected_specs": f"{out}/rejected_specs",
+    }
+    FR.frame_rejects(frames).write.mode("overwrite").parquet(paths["frame_rejects"])
+    D.quarantine(records).write.mode("overwrite").parquet(paths["decode_quarantine"])
+    AN.invalid_specs(AN.checked_specs(series, specs)).write.mode("overwrite").parquet(paths["rejected_specs"])
+    return paths
