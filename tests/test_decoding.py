@@ -105,3 +105,25 @@ def test_csv_round_trip(spark, sf001):
     from tests.oracle import compare_rows
 
     compare_rows(typed.collect(), base.collect(), typed.columns, ["symbol", "idx"], rel=0.0)
+
+
+def test_csv_rows_replayed_as_keyed_json(spark, sf001, tmp_path):
+    from tickloom.plans import queries as Q
+    from tickloom.sources.csv import read_series_csv, stream_series_csv, write_series_csv
+
+    folder = str(tmp_path / "csv")
+    series = Q._series(spark, sf001)
+    write_series_csv(series, folder)
+    rows = read_series_csv(spark, folder).where("symbol = 'SIM-ZORQ'").drop("symbol")
+    stamped = R.stamp_rows(rows, "JOEL", "_c0")
+    recs = R.encode_rows(stamped).collect()
+    assert len(recs) == series.where("symbol = 'SIM-ZORQ'").count()
+    first = json.loads(min(recs, key=lambda r: int(json.loads(r.value)["_c0"])).value)
+    assert first["ticker"] == "JOEL" and first["timestamp"] == "2026-06-01T00:00:00"
+    assert all(r.key == b"JOEL" for r in recs)
+    assert R.encode_rows(R.stamp_rows(rows, "", "_c0")).where("key IS NULL").count() == len(recs)
+    stream = stream_series_csv(spark, f"{folder}/symbol=SIM-ZORQ")
+    q = R.encode_rows(R.stamp_rows(stream, "JOEL", "_c0")).writeStream.format("memory").queryName("csv_replay").start()
+    q.processAllAvailable()
+    q.stop()
+    assert spark.table("csv_replay").count() == len(recs)

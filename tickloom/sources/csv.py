@@ -37,3 +37,16 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .select("symbol", "_c0", "Price", "Volume")
     )
+
+
+def stream_series_csv(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
+    """Headed series CSV files arriving in ``folder`` as a stream of all-text rows.
+
+    The header of the first file names the columns (a blank first name becomes
+    ``_c0``); ``max_files`` paces the stream file by file.
+    """
+    first = spark.read.option("header", "true").csv(folder)
+    reader = spark.readStream.schema(first.schema).option("header", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.csv(folder)
