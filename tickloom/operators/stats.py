@@ -78,3 +78,28 @@ def top_symbols_daily(ticks: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("day", "rank", "symbol", "volume", "ticks")
     )
+
+
+def session_vwap(ticks: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: volume-weighted average price, traded volume and tick count.
+
+    Only ticks with both a price and a volume count towards the average; ``vwap``
+    is null when their volume sums to zero.
+    """
+    priced = ticks.where(
+        F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("volume").isNotNull()
+    )
+    return (
+        priced.withColumn("day", utc_date("timestamp"))
+        .groupBy("symbol", "day")
+        .agg(
+            F.sum(F.col("price") * F.col("volume")).alias("_pv"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).alias("ticks"),
+        )
+        .select(
+            "symbol", "day",
+            F.try_divide(F.col("_pv"), F.nullif(F.col("volume"), F.lit(0.0))).alias("vwap"),
+            "volume", "ticks",
+        )
+    )

@@ -135,6 +135,11 @@ def price_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.price_quantiles_daily(_ticks(spark, tables_dir))
 
 
+def session_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume-weighted average price per symbol."""
+    return ST.session_vwap(_ticks(spark, tables_dir))
+
+
 def top_symbols_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten symbols of greatest volume per UTC day."""
     return ST.top_symbols_daily(_ticks(spark, tables_dir), 10)
