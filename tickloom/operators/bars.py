@@ -207,3 +207,38 @@ def quiet_windows(ticks: DataFrame, width_seconds: int = 15) -> DataFrame:
         (F.max("w") - F.min("w") + 1 - F.count(F.lit(1))).cast("long").alias("quiet"),
         F.coalesce(F.max("gap"), F.lit(0)).cast("long").alias("longest_quiet"),
     )
+
+
+def gap_filled_bars(bars: DataFrame, width_seconds: int = 15) -> DataFrame:
+    """A regular grid of bars per symbol and UTC day, from its first to its last bar.
+
+    Windows with no bar get ``open = high = low = close`` equal to the last
+    non-null close before them and volume 0; ``filled`` marks them. A bar whose
+    rows were all undecodable keeps its nulls. A symbol-day holds at
+    most 86400 / width windows, so the forward fill works within bounded groups.
+    """
+    w_us = width_seconds * MICROS_PER_SECOND
+    b = bars.where(F.col("symbol").isNotNull()).select(
+        "symbol",
+        utc_date("window.start").alias("day"),
+        (epoch_micros("window.start") / F.lit(w_us)).cast("long").alias("_w"),
+        "open", "high", "low", "close", "volume",
+        F.lit(True).alias("_has"),
+    )
+    span = b.groupBy("symbol", "day").agg(F.min("_w").alias("_lo"), F.max("_w").alias("_hi"))
+    grid = span.select("symbol", "day", F.explode(F.sequence("_lo", "_hi")).alias("_w"))
+    joined = grid.join(b, ["symbol", "day", "_w"], "left")
+    order = Window.partitionBy("symbol", "day").orderBy("_w").rowsBetween(Window.unboundedPreceding, 0)
+    last_close = F.last("close", ignorenulls=True).over(order)
+    filled = F.col("_has").isNull()
+    start = F.timestamp_micros(F.col("_w") * F.lit(w_us))
+    return joined.select(
+        "symbol",
+        window_struct(start, width_seconds).alias("window"),
+        F.when(filled, last_close).otherwise(F.col("open")).alias("open"),
+        F.when(filled, last_close).otherwise(F.col("high")).alias("high"),
+        F.when(filled, last_close).otherwise(F.col("low")).alias("low"),
+        F.when(filled, last_close).otherwise(F.col("close")).alias("close"),
+        F.when(filled, F.lit(0.0)).otherwise(F.col("volume")).alias("volume"),
+        filled.alias("filled"),
+    )

@@ -21,11 +21,11 @@ def series_length(series: DataFrame) -> DataFrame:
     return series.groupBy("symbol").agg((F.max("idx") + 1).cast("long").alias("n"))
 
 
-def series_index(ticks: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def series_index(ticks: DataFrame, chunk_seconds: int = 300) -> DataFrame:
     """Dense zero-based positions per symbol ordered by (timestamp, partition, offset).
 
     ``day`` is the dense rank of the symbol's UTC dates. Rows are numbered inside
-    time chunks (hourly by default, which must divide a day) and shifted by the
+    time chunks (five minutes by default; a chunk must divide a day) and shifted by the
     counts of earlier chunks; the day rank is computed on the small chunk table
     and arrives through the same join, so one busy symbol is spread over many
     tasks.

@@ -91,6 +91,11 @@ def bar_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.bar_log_returns(B.record_time_bars(_records(spark, tables_dir), 15), 15)
 
 
+def bar_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """15-second bars on a regular grid per symbol and day, empty windows filled from the last close."""
+    return B.gap_filled_bars(B.record_time_bars(_records(spark, tables_dir), 15), 15)
+
+
 def quiet_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty 15-second windows per symbol and day between first and last trade."""
     return B.quiet_windows(_ticks(spark, tables_dir), 15)
