@@ -50,7 +50,6 @@ def test_chunked_positions_match_plain_window(spark):
         F.when(F.col("id") % 3 == 0, "A").otherwise("B").alias("symbol"),
         (F.col("id") * 7919 % 5000).alias("t"),
     )
-    mine = S.dense_positions(df, ["symbol"], [F.col("t")], F.floor(F.col("t") / 97)) if hasattr(S, "dense_positions") else None
     from tickloom.functions.positional import dense_positions, previous_row
 
     mine = dense_positions(df, ["symbol"], [F.col("t")], F.floor(F.col("t") / 97))
