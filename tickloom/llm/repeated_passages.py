@@ -29,7 +29,7 @@ GROUP = 3_000_000
 _REFERENCE, _REPEATED = 1, 2
 _SECOND_BASE = 0xD1B54A32D192ED03
 _ANCHOR = {"hash": "<u4", "doc": "<i8", "start": "<i4", "state": "u1"}
-_WINDOW = {"hash": "<u8", "more": "<u8", "doc": "<i8", "start": "<i4", "state": "u1"}
+_WINDOW = {"hash": "<u8", "more": "<u4", "doc": "<i8", "start": "<i4", "state": "u1"}
 
 
 def _pack(columns: dict[str, np.ndarray], kinds: dict[str, str]) -> bytes:
@@ -63,11 +63,22 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def _back(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Values of reordered rows in the order before; rows of one text then compress well."""
+    out = np.empty_like(values)
+    out[order] = values
+    return out
+
+
 def _dealt(columns: dict[str, np.ndarray], kinds: dict[str, str], groups: int) -> pd.DataFrame:
-    """One row per exchange group with its entries. Settled repeats go anywhere, spread evenly."""
-    settled = (columns["state"] & _REPEATED) > 0
-    spread = columns["full"] >> np.uint64(32)
-    spread = np.where(settled & ~columns["first"], columns["start"].astype(np.uint64) + columns["doc"].astype(np.uint64), spread)
+    """One row per exchange group with its entries, in the order of the columns.
+
+    Settled repeats need no hash and go anywhere, spread evenly.
+    """
+    settled = ((columns["state"] & _REPEATED) > 0) & ~columns["first"]
+    spread = columns["hash"] >> np.uint64(32)
+    spread = np.where(settled, columns["start"].astype(np.uint64) + columns["doc"].astype(np.uint64), spread)
+    columns |= {k: np.where(settled, 0, columns[k]) for k in ("hash", "more") if k in columns}
     group = (spread % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     edges = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
@@ -100,8 +111,7 @@ def _anchors(frames: Iterator[pd.DataFrame], block: int, groups: int) -> Iterato
             run = np.cumsum(new) - 1
             reference = np.logical_or.reduceat(start[order] % block == 0, np.flatnonzero(new))
             state = reference[run] * _REFERENCE + (np.bincount(run)[run] > 1) * _REPEATED
-            columns = {"full": full[order], "hash": full[order] & np.uint64(0xFFFFFFFF), "doc": doc[order],
-                       "start": start[order], "state": state, "first": new}
+            columns = {"hash": full, "doc": doc, "start": start, "state": _back(state, order), "first": _back(new, order)}
             yield _dealt(columns, _ANCHOR, groups)
 
 
@@ -138,10 +148,9 @@ def _extended(frames: Iterator[pd.DataFrame], window: int, groups: int) -> Itera
             doc = frame["doc"].to_numpy()[part][text]
             order, new = _runs(full, more, doc, start)
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            doc, start = doc[order], start[order]
-            later = (doc != doc[first]) | (start != start[first])
-            columns = {"full": full[order], "hash": full[order], "more": more[order], "doc": doc, "start": start,
-                       "state": later * _REPEATED, "first": new}
+            later = (doc[order] != doc[order][first]) | (start[order] != start[order][first])
+            columns = {"hash": full, "more": more, "doc": doc, "start": start,
+                       "state": _back(later * _REPEATED, order), "first": _back(new, order)}
             yield _dealt(columns, _WINDOW, groups)
 
 
