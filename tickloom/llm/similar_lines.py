@@ -17,37 +17,41 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.common import checkpointed
 
-SLOTS = 4096
+SLOTS = 1 << 16
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """``doc, line, words``: the different words of every line that has any."""
-    words = F.array_distinct(F.array_remove(F.split(F.translate(F.lower("text"), "\t\r\x0b\x0c", "    "), " "), ""))
-    return (
-        docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select("doc", "line", words.alias("words"))
-        .where(F.size("words") > 0)
-    )
+def _words(text: Column) -> Column:
+    """Lower-case words; an empty one for each further white space."""
+    return F.split(F.translate(F.lower(text), "\t\r\x0b\x0c", "    "), " ")
 
 
-def _slot(word: Column) -> Column:
-    return F.pmod(F.hash(word), F.lit(SLOTS))
+def _slot(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
-def _commonness(lines: DataFrame) -> Column:
-    """Literal array: for each slot, the power of two of how many lines hold its words."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy(_slot(F.col("word")).alias("slot")).count()
+def _commonness(texts: DataFrame) -> Column:
+    """Literal array: for each slot, the power of two of how often its words occur."""
+    words = texts.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word")).where("word <> ''")
+    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
     power = {r.slot: r["count"].bit_length() for r in counts.collect()}
     return F.split(F.lit(",".join(str(power.get(i, 0)) for i in range(SLOTS))), ",").cast("array<long>")
 
 
-def _ordered(words: Column, commonness: Column) -> Column:
-    """Words as numbers in one order for the whole corpus: rarity first, then a 57-bit hash."""
-    return F.array_sort(
-        F.transform(
-            words,
-            lambda w: F.shiftleft(F.get(commonness, _slot(w)), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 7)),
-        )
+def _lines(texts: DataFrame, commonness: Column) -> DataFrame:
+    """``doc, line, words`` of every line with a word.
+
+    Words are numbers in one order for the whole corpus, rarest first: the commonness
+    of the slot, then a 57-bit hash.
+    """
+
+    def number(hashed: Column) -> Column:
+        return F.shiftleft(F.get(commonness, _slot(hashed)), 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
+
+    hashes = F.array_remove(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+    return (
+        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .select("doc", "line", F.sort_array(F.transform(F.array_distinct(hashes), number)).alias("words"))
+        .where(F.size("words") > 0)
     )
 
 
@@ -83,14 +87,13 @@ def drop_similar_lines(
     id stay whole and remove nothing.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    lines = _lines(texts.where(F.col("doc").isNotNull()))
-    commonness = _commonness(lines)
+    commonness = _commonness(texts)
     n = F.size("words")
     keyed = checkpointed(
-        lines.select("doc", "line", n.alias("n"), _ordered(F.col("words"), commonness).alias("words")).select(
+        _lines(texts.where(F.col("doc").isNotNull()), commonness).select(
             "doc",
             "line",
-            "n",
+            n.alias("n"),
             F.xxhash64("words").alias("set"),
             F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("prefix"),
         )
@@ -102,7 +105,7 @@ def drop_similar_lines(
     found = sets.join(sought, "set").select("set", "first", F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
     in_docs = texts.join(found.select("doc").distinct(), "doc", "left_semi")
     compared = checkpointed(
-        _lines(in_docs).join(found, ["doc", "line"]).select("set", "first", "words").dropDuplicates(["set"])
+        _lines(in_docs, commonness).join(found, ["doc", "line"]).select("set", "first", "words").dropDuplicates(["set"])
     )
     a, b = (compared.select(*[F.col(c).alias(f"{c}_{s}") for c in compared.columns]) for s in "ab")
     shared = F.size(F.array_intersect("words_a", "words_b"))
