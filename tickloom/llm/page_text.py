@@ -136,10 +136,11 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         return ""
     ratio = np.array([0.0 if outside else len(text) / max(1, tags) for text, tags, _, outside in page.lines])
     density = smoothed(ratio, sigma)
+    # A line of links beside prose is lifted by smoothing, so a cluster also needs a line that is dense itself.
+    both = np.minimum(ratio, density)
+    least = min(density.std(), both.max())
     dense = {
-        region
-        for (_, _, region, outside), d in zip(page.lines, density, strict=True)
-        if not outside and d >= density.std()
+        region for (_, _, region, outside), d in zip(page.lines, both, strict=True) if not outside and d >= least
     }
     return "\n".join(text for text, _, region, outside in page.lines if region in dense and not outside)
 
