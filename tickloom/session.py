@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, app: str = "tickloom") -> SparkSession:
-    """A local session with the settings the library's jobs are tuned for."""
-    return (
+def local_session(cores: int = 8, app: str = "tickloom", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the settings the library's jobs are tuned for.
+
+    Jobs that keep state or cut lineage need ``checkpoint_dir``.
+    """
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
@@ -23,8 +26,10 @@ def local_session(cores: int = 8, app: str = "tickloom") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
