@@ -8,7 +8,7 @@ extended: each full window over a hit is compared with all others, the earliest
 stays, and the others join into maximal repeats.
 
 Both steps exchange packed arrays of hashes, dealt by hash over as many groups as
-the corpus needs. What repeats inside one batch of texts is settled there, so a
+the corpus needs, and their findings go back packed to cells of documents. What repeats inside one batch of texts is settled there, so a
 passage found everywhere sends one entry per batch to its group.
 """
 
@@ -26,10 +26,12 @@ from tickloom.llm.word_hashes import slices, spans, windows, word_hashes
 
 #: Entries of one exchange group, which one task holds in memory.
 GROUP = 3_000_000
-_REFERENCE, _REPEATED = 1, 2
+#: Bytes of text in one cell of documents.
+CELL = 1 << 24
 _SECOND_BASE = 0xD1B54A32D192ED03
-_ANCHOR = {"hash": "<u4", "doc": "<i8", "start": "<i4", "state": "u1"}
-_WINDOW = {"hash": "<u8", "more": "<u4", "doc": "<i8", "start": "<i4", "state": "u1"}
+_ANCHOR = {"hash": "<u4", "doc": "<i8", "start": "<i4", "repeated": "u1"}
+_WINDOW = {"hash": "<u8", "more": "<u4", "doc": "<i8", "start": "<i4", "repeated": "u1"}
+_FOUND = {"doc": "<i8", "start": "<i4"}
 
 
 def _pack(columns: dict[str, np.ndarray], kinds: dict[str, str]) -> bytes:
@@ -50,11 +52,6 @@ def _unpack(packed: list[bytes], kinds: dict[str, str]) -> dict[str, np.ndarray]
     return {k: np.concatenate(v) if v else np.zeros(0, kinds[k]) for k, v in out.items()}
 
 
-def _ints(packed) -> np.ndarray:
-    """All numbers of a list of packed starts; none for null."""
-    return np.frombuffer(b"".join(map(bytes, packed)), "<i4") if packed is not None else np.zeros(0, np.int32)
-
-
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by the keys, the first one first, and where a new value of all but the last two begins."""
     order = np.lexsort(keys[::-1])
@@ -70,34 +67,43 @@ def _back(values: np.ndarray, order: np.ndarray) -> np.ndarray:
     return out
 
 
-def _dealt(columns: dict[str, np.ndarray], kinds: dict[str, str], groups: int) -> pd.DataFrame:
-    """One row per exchange group with its entries, in the order of the columns.
+def _packed_by(key: np.ndarray, name: str, columns: dict[str, np.ndarray], kinds: dict[str, str]) -> pd.DataFrame:
+    """One row per key with its entries, in the order of the columns."""
+    order = np.argsort(key, kind="stable")
+    edges = np.flatnonzero(np.diff(key[order], prepend=-1, append=-1)) if len(key) else np.zeros(1, int)
+    parts = [order[lo:hi] for lo, hi in zip(edges, edges[1:], strict=False)]
+    packed = [_pack({k: columns[k][p] for k in kinds}, kinds) for p in parts]
+    return pd.DataFrame({name: [int(key[p[0]]) for p in parts], "entries": packed})
 
-    Settled repeats need no hash and go anywhere, spread evenly.
-    """
-    settled = ((columns["state"] & _REPEATED) > 0) & ~columns["first"]
+
+def _dealt(columns: dict[str, np.ndarray], kinds: dict[str, str], groups: int) -> pd.DataFrame:
+    """One row per exchange group. Settled repeats need no hash and go anywhere, spread evenly."""
+    settled = columns["repeated"] & ~columns["first"]
     spread = columns["hash"] >> np.uint64(32)
     spread = np.where(settled, columns["start"].astype(np.uint64) + columns["doc"].astype(np.uint64), spread)
     columns |= {k: np.where(settled, 0, columns[k]) for k in ("hash", "more") if k in columns}
-    group = (spread % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
-    edges = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1))
-    parts = [order[lo:hi] for lo, hi in zip(edges, edges[1:], strict=False)]
-    packed = [_pack({k: columns[k][p] for k in kinds}, kinds) for p in parts]
-    return pd.DataFrame({"group": [int(group[p[0]]) for p in parts], "entries": packed})
+    return _packed_by((spread % np.uint64(groups)).astype(np.int64), "group", columns, kinds)
 
 
-def _by_doc(doc: np.ndarray, start: np.ndarray) -> pd.DataFrame:
+def _to_cells(doc: np.ndarray, start: np.ndarray, cells: int) -> pd.DataFrame:
+    """Findings for the cells of their documents."""
     order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order].astype("<i4")
-    edges = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1, append=doc[-1:] + 1)) if len(doc) else np.zeros(1, int)
-    return pd.DataFrame(
-        {"doc": doc[edges[:-1]], "starts": [start[a:b].tobytes() for a, b in zip(edges, edges[1:], strict=False)]}
-    )
+    doc, start = doc[order], start[order]
+    return _packed_by(doc % cells, "cell", {"doc": doc, "start": start}, _FOUND)
+
+
+def _per_text(texts: pd.DataFrame, found: pd.DataFrame) -> list[np.ndarray]:
+    """Starts found in each text of a cell."""
+    e = _unpack(found["entries"].tolist(), _FOUND)
+    order = np.argsort(e["doc"], kind="stable")
+    doc, start = e["doc"][order], e["start"][order]
+    ids = texts["doc"].to_numpy()
+    lo, hi = np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right")
+    return [start[a:b] for a, b in zip(lo, hi, strict=True)]
 
 
 def _anchors(frames: Iterator[pd.DataFrame], block: int, groups: int) -> Iterator[pd.DataFrame]:
-    """Every rolling window of block length, marked where it is a reference block."""
+    """Every rolling window of block length."""
     for frame in frames:
         texts = [t.encode() for t in frame["text"]]
         for part in slices(np.array([len(t) for t in texts])):
@@ -109,68 +115,63 @@ def _anchors(frames: Iterator[pd.DataFrame], block: int, groups: int) -> Iterato
             doc = frame["doc"].to_numpy()[part][text]
             order, new = _runs(full, doc, start)
             run = np.cumsum(new) - 1
-            reference = np.logical_or.reduceat(start[order] % block == 0, np.flatnonzero(new))
-            state = reference[run] * _REFERENCE + (np.bincount(run)[run] > 1) * _REPEATED
-            columns = {"hash": full, "doc": doc, "start": start, "state": _back(state, order), "first": _back(new, order)}
-            yield _dealt(columns, _ANCHOR, groups)
+            repeated = np.bincount(run)[run] > 1
+            columns = {"hash": full, "doc": doc, "start": start}
+            yield _dealt(columns | {"repeated": _back(repeated, order), "first": _back(new, order)}, _ANCHOR, groups)
 
 
-def _hits(group: pd.DataFrame) -> pd.DataFrame:
-    """Windows that equal another one, at least one of them a reference block."""
+def _hits(group: pd.DataFrame, block: int, cells: int) -> pd.DataFrame:
+    """Windows that equal another one, if one of them is a reference block or repeats in its batch."""
     e = _unpack(group["entries"].tolist(), _ANCHOR)
     order, new = _runs(e["hash"], e["doc"], e["start"])
     run = np.cumsum(new) - 1
-    state = np.bitwise_or.reduceat(e["state"][order], np.flatnonzero(new))[run]
-    hit = (np.bincount(run)[run] > 1) & ((state & _REFERENCE) > 0) | ((state & _REPEATED) > 0)
-    return _by_doc(e["doc"][order][hit], e["start"][order][hit])
-
-
-def _extended(frames: Iterator[pd.DataFrame], window: int, groups: int) -> Iterator[pd.DataFrame]:
-    """Every full window that covers a hit. Of equal ones in a batch all but the first are settled."""
-    block = window // 2
-    for frame in frames:
-        frame = frame[frame["starts"].notna()]
-        texts = [t.encode() for t in frame["text"]]
-        for part in slices(np.array([len(t) for t in texts], int)):
-            words, counts = word_hashes(texts[part])
-            before = np.cumsum(counts) - counts
-            near = np.zeros(len(words) + 1, np.int64)
-            for offset, starts in zip(before, frame["starts"].iloc[part], strict=True):
-                hits = _ints(starts)
-                np.add.at(near, offset + np.maximum(hits - (window - block), 0), 1)
-                np.add.at(near, offset + hits + 1, -1)
-            at, text, start = windows(counts, window)
-            keep = np.cumsum(near)[at] > 0
-            at, text, start = at[keep], text[keep], start[keep]
-            if not len(at):
-                continue
-            full, more = spans(words, at, at + window), spans(words, at, at + window, _SECOND_BASE)
-            doc = frame["doc"].to_numpy()[part][text]
-            order, new = _runs(full, more, doc, start)
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            later = (doc[order] != doc[order][first]) | (start[order] != start[order][first])
-            columns = {"hash": full, "more": more, "doc": doc, "start": start,
-                       "state": _back(later * _REPEATED, order), "first": _back(new, order)}
-            yield _dealt(columns, _WINDOW, groups)
-
-
-def _later(group: pd.DataFrame) -> pd.DataFrame:
+    start, repeated = e["start"][order], e["repeated"][order] > 0
+    indexed = np.logical_or.reduceat((start % block == 0) | repeated, np.flatnonzero(new))[run]
+    hit = (np.bincount(run)[run] > 1) & indexed | repeated
+    return _to_cells(e["doc"][order][hit], start[hit], cells)
+
+
+def _extended(texts: pd.DataFrame, found: pd.DataFrame, window: int, groups: int) -> pd.DataFrame:
+    """Every full window that covers a hit. Of equal ones in a cell all but the first are settled."""
+    block, out = window // 2, [pd.DataFrame({"group": [], "entries": []})]
+    hits, raw = _per_text(texts, found), [t.encode() for t in texts["text"]]
+    for part in slices(np.array([len(t) for t in raw], int)):
+        words, counts = word_hashes(raw[part])
+        near = np.zeros(len(words) + 1, np.int64)
+        for offset, starts in zip(np.cumsum(counts) - counts, hits[part], strict=True):
+            np.add.at(near, offset + np.maximum(starts - (window - block), 0), 1)
+            np.add.at(near, offset + starts + 1, -1)
+        at, text, start = windows(counts, window)
+        keep = np.cumsum(near)[at] > 0
+        at, text, start = at[keep], text[keep], start[keep]
+        if not len(at):
+            continue
+        full, more = spans(words, at, at + window), spans(words, at, at + window, _SECOND_BASE)
+        doc = texts["doc"].to_numpy()[part][text]
+        order, new = _runs(full, more, doc, start)
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        later = (doc[order] != doc[order][first]) | (start[order] != start[order][first])
+        columns = {"hash": full, "more": more, "doc": doc, "start": start}
+        out.append(_dealt(columns | {"repeated": _back(later, order), "first": _back(new, order)}, _WINDOW, groups))
+    return pd.concat(out)
+
+
+def _later(group: pd.DataFrame, cells: int) -> pd.DataFrame:
     """Windows whose words also start earlier."""
     e = _unpack(group["entries"].tolist(), _WINDOW)
     order, new = _runs(e["hash"], e["more"], e["doc"], e["start"])
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
     doc, start = e["doc"][order], e["start"][order]
-    later = (doc != doc[first]) | (start != start[first]) | ((e["state"][order] & _REPEATED) > 0)
-    return _by_doc(doc[later], start[later])
+    later = (doc != doc[first]) | (start != start[first]) | (e["repeated"][order] > 0)
+    return _to_cells(doc[later], start[later], cells)
 
 
-def _kept(text: str, starts, window: int) -> tuple[str, int, int]:
+def _kept(text: str, starts: np.ndarray, window: int) -> tuple[str, int, int]:
     """Text without the windows at ``starts``, its number of words and how many of them went."""
     words = text.encode().split()
     covered = np.zeros(len(words) + window + 1, np.int64)
-    found = _ints(starts)
-    np.add.at(covered, found, 1)
-    np.add.at(covered, found + window, -1)
+    np.add.at(covered, starts, 1)
+    np.add.at(covered, starts + window, -1)
     keep = np.cumsum(covered)[: len(words)] == 0
     return b" ".join(compress(words, keep)).decode(), len(words), len(words) - int(keep.sum())
 
@@ -189,31 +190,28 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // 6 // GROUP)
-    entries, starts = "group long, entries binary", "doc long, starts binary"
+    cells = size // CELL * 2 + 1  # odd, so that ids in even steps use all cells
+    in_cells = texts.withColumn("cell", F.pmod("doc", F.lit(cells))).groupBy("cell")
+    to_groups, to_cells = "group long, entries binary", "cell long, entries binary"
 
-    def per_doc(found: DataFrame) -> DataFrame:
-        return texts.join(found.groupBy("doc").agg(F.collect_list("starts").alias("starts")), "doc", "left")
+    def kept(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        rows = [_kept(t, s, window) for t, s in zip(texts["text"], _per_text(texts, found), strict=True)]
+        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"]).assign(doc=texts["doc"].to_numpy())
 
     hits = (
         texts.where(F.col("doc") != no_id)
-        .mapInPandas(lambda f: _anchors(f, window // 2, groups), entries)
+        .mapInPandas(lambda f: _anchors(f, window // 2, groups), to_groups)
         .groupBy("group")
-        .applyInPandas(_hits, starts)
+        .applyInPandas(lambda g: _hits(g, window // 2, cells), to_cells)
     )
     later = (
-        per_doc(hits)
-        .mapInPandas(lambda f: _extended(f, window, groups), entries)
+        in_cells.cogroup(hits.groupBy("cell"))
+        .applyInPandas(lambda t, f: _extended(t, f, window, groups), to_groups)
         .groupBy("group")
-        .applyInPandas(_later, starts)
+        .applyInPandas(lambda g: _later(g, cells), to_cells)
     )
-
-    @F.pandas_udf("text string, n_words long, n_removed long")
-    def kept(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = [_kept(t, s, window) for t, s in zip(text, starts, strict=True)]
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
-
     return (
-        per_doc(later)
-        .select(F.nullif("doc", no_id).alias("doc_id"), kept("text", "starts").alias("kept"))
-        .select("doc_id", "kept.*")
+        in_cells.cogroup(later.groupBy("cell"))
+        .applyInPandas(kept, "text string, n_words long, n_removed long, doc long")
+        .select(F.nullif("doc", no_id).alias("doc_id"), "text", "n_words", "n_removed")
     )
