@@ -64,8 +64,10 @@ def _one_line(text: str) -> str:
     return lines[zlib.crc32(text.encode()) % len(lines)]
 
 
-def subword_counts(text: str) -> np.ndarray:
-    return sum((np.bincount(b, minlength=BUCKETS) for b in subwords(text)), np.zeros(BUCKETS, np.int64))
+def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets in use, and how often each is."""
+    counts = sum((np.bincount(b, minlength=BUCKETS) for b in subwords(text)), np.zeros(BUCKETS, np.int64))
+    return np.flatnonzero(counts), counts[counts > 0]
 
 
 @dataclass
@@ -93,7 +95,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[np.ndarray], labels: list[str], dims: int = 8, epochs: int = 6, rate: float = 2.0) -> LanguageModel:
+def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims: int = 8, epochs: int = 6, rate: float = 2.0) -> LanguageModel:
     """Fit a model to subword counts and their languages. Every fifth text only calibrates.
 
     Predictions are rejected under the score that all but one in a thousand right
@@ -103,7 +105,7 @@ def train(texts: list[np.ndarray], labels: list[str], dims: int = 8, epochs: int
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     y = np.array([languages.index(label) for label in labels])
-    rows = [(np.flatnonzero(c), c[c > 0] / max(1, c.sum())) for c in texts]
+    rows = [(at, (n / max(1, n.sum())).astype(np.float32)) for at, n in texts]
     rng = np.random.default_rng(7)
     embed = rng.normal(0, 0.1, (BUCKETS, dims))
     out, bias = rng.normal(0, 0.1, (dims, len(languages))), np.zeros(len(languages))
@@ -151,23 +153,18 @@ def fit_languages(
             yield pd.DataFrame(
                 {
                     "lang": np.repeat(frame["lang"].to_numpy(), 2),
-                    "buckets": [np.flatnonzero(c).astype("<i4").tobytes() for c in counts],
-                    "counts": [c[c > 0].astype("<i4").tobytes() for c in counts],
+                    "buckets": [at.astype("<i4").tobytes() for at, _ in counts],
+                    "counts": [n.astype("<i4").tobytes() for _, n in counts],
                 }
             )
 
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
-    rows = chosen.mapInPandas(counted, "lang string, buckets binary, counts binary").limit(4 * sample).collect()
+    some = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
+    rows = some.mapInPandas(counted, "lang string, buckets binary, counts binary").limit(4 * sample).collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.buckets), bytes(r.counts)))
     order = np.random.default_rng(1).permutation(len(rows))
-    texts, labels = [], []
-    for i in order:
-        full = np.zeros(BUCKETS, np.int32)
-        full[np.frombuffer(rows[i].buckets, "<i4")] = np.frombuffer(rows[i].counts, "<i4")
-        if full.any():
-            texts.append(full)
-            labels.append(rows[i].lang)
-    return train(texts, labels)
+    chosen = [rows[i] for i in order if rows[i].buckets]
+    texts = [(np.frombuffer(r.buckets, "<i4"), np.frombuffer(r.counts, "<i4")) for r in chosen]
+    return train(texts, [r.lang for r in chosen])
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:
