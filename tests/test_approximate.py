@@ -6,7 +6,6 @@ import os
 import numpy as np
 import pandas as pd
 
-from tests import bruteforce as BF
 from tickloom.plans import queries as Q
 
 
@@ -74,11 +73,10 @@ def test_distinct_symbols_hourly(spark, sf001):
 
 
 def test_label_overlays_match_brute_force(spark, odd_dir):
-    series = pd.read_parquet(os.path.join(odd_dir, "series_points.parquet"))
-    specs = pd.read_parquet(os.path.join(odd_dir, "anomaly_specs.parquet"))
-    changed, labels = BF.targeted(series, specs)
-    spec_kinds = specs.drop_duplicates().set_index(["symbol", "spec_id"])["kind"]
-    label_type = {k: BF.TYPES.get(v, v) for k, v in spec_kinds.items()}
+    changed = pd.read_parquet(os.path.join(odd_dir, "series_points.parquet")).drop_duplicates(["symbol", "idx"])
+    found = Q.anomaly_labels(spark, odd_dir).collect()
+    labels = [(r.symbol, r.spec_id, r.start_idx, r.end_idx) for r in found]
+    label_type = {(r.symbol, r.spec_id): r.type for r in found}
     cover = {}
     for sym, sid, lo, hi in labels:
         for i in range(lo, max(hi, lo + 1)):

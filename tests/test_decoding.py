@@ -1,19 +1,20 @@
 """Frames, payloads, watchlist lines and replay records on small hand-made rows."""
 
 import json
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from tickloom.operators import bars as B
 from tickloom.operators import decode as D
 from tickloom.operators import frames as FR
 from tickloom.operators import replay as R
 from tickloom.operators import watchlist as WL
 from tickloom.schemas import RECORD
+from tickloom.sources.csv import write_series_csv
 
 
 def _frames(spark, values):
-    from datetime import datetime
-
     return spark.createDataFrame(
         [(i, datetime(2026, 6, 1, 0, 0, i), v) for i, v in enumerate(values)], "frame_id long, received_at timestamp, value string"
     )
@@ -115,15 +116,38 @@ def test_csv_rows_replayed_as_keyed_json(spark, sf001, tmp_path):
     series = Q._series(spark, sf001)
     write_series_csv(series, folder)
     rows = read_series_csv(spark, folder).where("symbol = 'SIM-ZORQ'").drop("symbol")
-    stamped = R.stamp_rows(rows, "JOEL", "_c0")
+    stamped = R.stamp_rows(rows, "DEMO", "_c0")
     recs = R.encode_rows(stamped).collect()
     assert len(recs) == series.where("symbol = 'SIM-ZORQ'").count()
     first = json.loads(min(recs, key=lambda r: int(json.loads(r.value)["_c0"])).value)
-    assert first["ticker"] == "JOEL" and first["timestamp"] == "2026-06-01T00:00:00"
-    assert all(r.key == b"JOEL" for r in recs)
+    assert first["ticker"] == "DEMO" and first["timestamp"] == "2026-06-01T00:00:00"
+    assert all(r.key == b"DEMO" for r in recs)
     assert R.encode_rows(R.stamp_rows(rows, "", "_c0")).where("key IS NULL").count() == len(recs)
     stream = stream_series_csv(spark, f"{folder}/symbol=SIM-ZORQ")
-    q = R.encode_rows(R.stamp_rows(stream, "JOEL", "_c0")).writeStream.format("memory").queryName("csv_replay").start()
+    q = R.encode_rows(R.stamp_rows(stream, "DEMO", "_c0")).writeStream.format("memory").queryName("csv_replay").start()
     q.processAllAvailable()
     q.stop()
     assert spark.table("csv_replay").count() == len(recs)
+
+
+def test_bad_values_do_not_become_ticks(spark):
+    values = ['{"s":"A","p":1.5,"t":1,"v":2}', '{"s":"A","p":1.5} x', '{"s":"A"},{"s":"B"}', '{"s":"A","p":"NaN","v":"Infinity"}',
+              '{"s":"A","p":1,"t":9223372036854775000,"v":1}']
+    rows = [(b"A", v.encode(), "trades", 0, i, datetime(2026, 6, 1), 0) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, RECORD)
+    got = {r.offset: (r.ticker, r.price, r.unix_timestamp, r.volume) for r in D.decode_ticks(records).collect()}
+    assert got[0] == ("A", 1.5, 1, 2.0)
+    assert got[1] == got[2] == (None,) * 4
+    assert got[3] == ("A", None, None, None)
+    assert B.trade_time_bars(records).count() >= 1
+    frames = spark.createDataFrame([(i, datetime(2026, 6, 1), f) for i, f in enumerate(
+        ['{"type":"trade","data":[{"s":"A"}]}', '{"type":"trade","data":[{"s":"A"}]} x'])],
+        "frame_id long, received_at timestamp, value string")
+    assert [(r.frame_id, r.reason) for r in FR.frame_rejects(frames).collect()] == [(1, "malformed")]
+
+
+def test_series_csv_files_are_in_position_order(spark, tmp_path):
+    series = spark.range(5000).selectExpr("'S' AS symbol", "4999 - id AS idx", "1.0D AS price", "2.0D AS volume")
+    write_series_csv(series, f"{tmp_path}/csv")
+    lines = [line for f in sorted((tmp_path / "csv" / "symbol=S").glob("*.csv")) for line in f.read_text().splitlines()[1:]]
+    assert [int(line.split(",")[0]) for line in lines] == list(range(5000))

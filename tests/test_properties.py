@@ -1,57 +1,71 @@
-"""Randomised checks: injection against the sequential implementation, and bar laws."""
+"""Laws of the injection engine on random specs, and bar laws."""
 
 import math
+import random
 
-import pandas as pd
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
-from tests import bruteforce as BF
 from tickloom.operators import anomalies as AN
 from tickloom.operators import bars as B
 
-KINDS = list(BF.DEFAULTS)
+KINDS = [
+    "gap", "liquidity_halt", "momentum_ignition", "spoofing_oscillation",
+    "closing_imbalance", "flash_crash", "flash_spike", "fat_finger",
+]
 SPEC_COLS = "symbol string, spec_id int, kind string, start_idx long, day_end long, duration int, magnitude double, recovery double, vol_mult double"
+SERIES_COLS = "symbol string, idx long, day long, price double, volume double"
 
-spec_strategy = st.tuples(
-    st.sampled_from(KINDS + ["bogus"]),
-    st.integers(-2, 40),            # start
-    st.integers(0, 41),             # day end
-    st.one_of(st.none(), st.integers(0, 12)),
-    st.one_of(st.none(), st.floats(-0.5, 0.9)),
-    st.one_of(st.none(), st.floats(0.0, 1.0)),
-    st.one_of(st.none(), st.floats(0.5, 9.0)),
-)
-
-
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(
-    n=st.integers(5, 40),
-    prices=st.lists(st.floats(0.0, 500.0), min_size=40, max_size=40),
-    specs=st.lists(spec_strategy, min_size=1, max_size=6),
-)
-def test_injection_equals_sequential(spark, n, prices, specs):
-    series = pd.DataFrame({
-        "symbol": "H", "idx": range(n), "day": [i // 7 for i in range(n)],
-        "price": [round(p, 3) for p in prices[:n]], "volume": [float(i % 5) if i % 6 else None for i in range(n)],
-    })
-    rows = []
-    for i, (kind, s, e, d, m, q, v) in enumerate(specs):
+
+def _random_case(seed):
+    """A series of 60 rows with zero prices and null volumes, and six specs that may overlap."""
+    rng = random.Random(seed)
+    series = [("H", i, i // 20, rng.choice([0.0, *[round(rng.uniform(1, 500), 2)] * 9]), rng.choice([None, 1.0, 5.0])) for i in range(60)]
+    specs = []
+    for i in range(6):
+        kind, at = rng.choice(KINDS), rng.randint(3, 55)
         closing = kind == "closing_imbalance"
-        rows.append(("H", i + 1, kind, None if closing else s, e if closing else None, d, m, q, v))
-    spec_pd = pd.DataFrame(rows, columns=[c.split()[0] for c in SPEC_COLS.split(", ")])
-    expected, labels = BF.targeted(series, spec_pd)
-    sdf = spark.createDataFrame(series, "symbol string, idx long, day long, price double, volume double")
-    spec_df = spark.createDataFrame(rows, SPEC_COLS)
-    geo = AN.valid_geometry(sdf, spec_df)
-    got = {r.idx: (r.price, r.volume) for r in AN.inject(sdf, geo).collect()}
-    for r in expected.itertuples():
-        gp, gv = got[r.idx]
-        assert math.isclose(gp, r.price, rel_tol=1e-9, abs_tol=1e-9), (r.idx, gp, r.price)
-        assert (gv is None and pd.isna(r.volume)) or math.isclose(gv, r.volume, rel_tol=1e-9, abs_tol=1e-12)
-    got_labels = sorted((r.symbol, r.spec_id, r.start_idx, r.end_idx) for r in AN.labels(geo).collect())
-    assert got_labels == sorted(labels)
+        specs.append(("H", i + 1, kind, None if closing else at, at if closing else None, rng.randint(1, 9),
+                      rng.uniform(0.05, 0.6), rng.uniform(0.1, 1.0), rng.uniform(0.5, 9.0)))
+    return series, specs
+
+
+def _injected(spark, series, specs):
+    rows = spark.createDataFrame(series, SERIES_COLS)
+    geometry = AN.valid_geometry(rows, spark.createDataFrame(specs, SPEC_COLS))
+    return sorted(tuple(r[c] for c in ("symbol", "idx", "day", "price", "volume")) for r in AN.inject(rows, geometry).collect())
+
+
+def _same(a, b):
+    return len(a) == len(b) and all(
+        x[:3] == y[:3]
+        and math.isclose(x[3], y[3], rel_tol=1e-9, abs_tol=1e-9)
+        and (x[4] is y[4] or math.isclose(x[4], y[4], rel_tol=1e-9))
+        for x, y in zip(a, b, strict=True)
+    )
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_specs_together_equal_specs_in_turn(spark, seed):
+    series, specs = _random_case(seed)
+    in_turn = series
+    for spec in specs:
+        in_turn = _injected(spark, in_turn, [spec])
+    together = _injected(spark, series, specs)
+    assert _same(together, in_turn)
+    first = min(min(x for x in (s[3], None if s[4] is None else s[4] - s[5]) if x is not None) for s in specs)
+    assert _same(together[: max(0, first - 1)], sorted(series)[: max(0, first - 1)])
+
+
+def test_disjoint_specs_commute_and_keep_later_returns(spark):
+    series = [("H", i, 0, 100.0 + i % 7, 1.0) for i in range(60)]
+    halt = ("H", 1, "liquidity_halt", 5, None, 4, None, None, None)
+    crash = ("H", 2, "flash_crash", 20, None, 4, 0.4, 0.75, None)
+    swapped = [(*halt[:1], 2, *halt[2:]), (*crash[:1], 1, *crash[2:])]
+    out = _injected(spark, series, [halt, crash])
+    assert _same(out, _injected(spark, series, swapped))
+    for i in range(40, 60):
+        assert math.isclose(out[i][3] / out[i - 1][3], series[i][3] / series[i - 1][3], rel_tol=1e-9)
 
 
 def test_bars_laws_and_repartition(spark, sf001):

@@ -58,8 +58,13 @@ def record_time_bars(records: DataFrame, width_seconds: int = 15) -> DataFrame:
 
 
 def trade_time_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks with ``trade_time``: the payload's epoch-millisecond trade time as a timestamp."""
-    return ticks.withColumn("trade_time", F.timestamp_millis("unix_timestamp"))
+    """Ticks with ``trade_time``: the payload's epoch-millisecond trade time as a timestamp.
+
+    It is null for times outside the years 1 to 9999, which timestamps cannot hold.
+    """
+    ms = F.col("unix_timestamp")
+    valid = ms.between(-62_135_596_800_000, 253_402_300_799_999)
+    return ticks.withColumn("trade_time", F.timestamp_millis(F.when(valid, ms)))
 
 
 def trade_time_bars(records: DataFrame, width_seconds: int = 15) -> DataFrame:

@@ -21,8 +21,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def decode_payload(value) -> "F.Column":
-    """Parse a record value with the fixed tick schema (field-level nulls on bad input)."""
-    return F.from_json(utf8(value), TICK_PAYLOAD_DDL)
+    """Parse a record value with the fixed tick schema (field-level nulls on bad input).
+
+    The value stands inside an object of its own while it is parsed, so text after it
+    makes it undecodable, which the parser would otherwise overlook. Texts such as
+    ``"NaN"`` are not numbers.
+    """
+    whole = F.concat(F.lit('{"tick":'), utf8(value), F.lit("}"))
+    return F.from_json(whole, f"tick struct<{TICK_PAYLOAD_DDL}>", {"allowNonNumericNumbers": "false"})["tick"]
 
 
 def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

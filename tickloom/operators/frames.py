@@ -22,8 +22,10 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     ``reason`` is null for a frame with at least one object tick, else the first
     of malformed, not_trade, no_data, empty that applies. Works on streams.
     """
-    j = F.try_parse_json("value")
-    parsed = frames.withColumn("_j", j)
+    # Inside an array, text after the frame is an error; the parser would otherwise overlook it.
+    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    parsed = frames.withColumn("_l", F.try_variant_get(listed, "$", "array<variant>"))
+    parsed = parsed.withColumn("_j", F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))).drop("_l")
     is_obj = variant_kind(F.col("_j")) == "OBJECT"
     typ = variant_text(F.try_variant_get("_j", "$.type", "variant"))
     data = F.try_variant_get("_j", "$.data", "array<variant>")
@@ -84,9 +86,7 @@ def frame_stats(frames: DataFrame) -> DataFrame:
 
 def watchlist_frame_ticks(frames: DataFrame, symbols: DataFrame) -> DataFrame:
     """Frame tick records of watchlist symbols only: the ingest job's output rows."""
-    follow = F.broadcast(
-        symbols.select(F.encode("symbol", "UTF-8").alias("key")).where("key IS NOT NULL").distinct()
-    )
+    follow = symbols.select(F.encode("symbol", "UTF-8").alias("key")).where("key IS NOT NULL").distinct()
     return frame_ticks(frames).join(follow, "key", "left_semi").select(
         "frame_id", "tick_pos", "received_at", "key", "value"
     )

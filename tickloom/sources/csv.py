@@ -9,12 +9,15 @@ CSV_TEXT_SCHEMA = "_c0 string, Price string, Volume string, symbol string"
 
 
 def write_series_csv(series: DataFrame, path: str) -> None:
-    """Write one headed CSV folder per symbol (``symbol=<name>/``).
+    """Write one headed CSV folder per symbol (``symbol=<name>/``), rows in position order.
 
+    Positions are dealt out in ranges, so a long series fills several files, which
+    follow each other by name.
     Values are written as text that parses back to exactly the stored doubles; a
     null volume is an empty field.
     """
-    out = series.select(
+    ordered = series.repartitionByRange("symbol", "idx").sortWithinPartitions("symbol", "idx")
+    out = ordered.select(
         "symbol",
         F.col("idx").cast("string").alias(""),
         F.col("price").cast("string").alias("Price"),
