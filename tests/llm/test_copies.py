@@ -144,6 +144,24 @@ def test_similar_lines(spark, texts):
     assert sum(r.n_removed for r in got.values()) > 20
 
 
+def test_many_edited_copies_of_a_line(spark):
+    """Made-up variants of one line, some close to the first one, some only to each other."""
+    rng = random.Random(8)
+    base = [f"rare{i}" for i in range(20)]
+    lines = []
+    for i in range(400):
+        line = list(base)
+        for _ in range(rng.randint(0, 4)):
+            line[rng.randrange(20)] = f"new{rng.randrange(300)}"
+        lines.append((i, " ".join(line), "x", 1))
+    docs = spark.createDataFrame(lines, SCHEMA)
+    got = {r.doc_id: r.n_removed for r in similar_lines.drop_similar_lines(docs).collect()}
+    con = duckdb.connect()
+    con.register("documents", docs.toPandas())
+    want = {r[0]: r[2] for r in con.execute(similar_lines.SIMILAR_LINES_SQL).fetchall()}
+    assert got == want and 200 < sum(got.values()) < 399
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_copies.copy_groups, exact_copies.drop_copies, simhash.near_groups,

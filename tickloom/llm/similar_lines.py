@@ -3,8 +3,13 @@
 A line is its set of lower-case words. With all words in one order, rarest first,
 two sets of Jaccard similarity ``t`` share a word among the first
 ``n - ceil(t n) + 1`` words of each, so lines meet on their few rarest words only.
-Lengths and the places of the shared word rule out most of the remaining pairs before
-the word sets themselves are compared. Lines with equal sets are joined as one.
+Lengths, the places of the shared word and the parity of hashed words rule out most of
+the remaining pairs before the word sets themselves are compared. Lines with equal sets
+are joined as one.
+
+Many edited copies of one line would all pair with each other. Where lines meet on a
+frequent word, each is therefore first compared with the earliest line of that word; only
+lines that this does not settle are then compared with all others there.
 
 How rare a word is comes from counts over the whole corpus, kept in a fixed number of
 slots; words that share a slot share its count, which affects speed, not results.
@@ -12,47 +17,114 @@ slots; words that share a slot share its count, which affects speed, not results
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.common import checkpointed
+from tickloom.llm.common import stored
+from tickloom.llm.word_hashes import mixed, slices, word_hashes
+
+SLOTS = 1 << 22
+#: Words with so many binary digits in the count of their slot (128 occurrences or more) are frequent.
+FREQUENT = 8
+_HASH_BITS = 57
 
-SLOTS = 1 << 16
 
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
 
-def _words(text: Column) -> Column:
-    """Lower-case words; an empty one for each further white space."""
-    return F.split(F.translate(F.lower(text), "\t\r\x0b\x0c", "    "), " ")
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows in groups of bounded size, with their lower-case texts."""
+    for batch in batches:
+        texts = [t or b"" for t in batch.column("low").to_pylist()]
+        for part in slices(np.array([len(t) for t in texts])):
+            yield batch.slice(part.start, part.stop - part.start), texts[part]
 
-def _slot(hashed: Column) -> Column:
-    return hashed.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """For each slot, the power of two of how often its words occur; 1 for up to one occurrence."""
 
-def _commonness(texts: DataFrame) -> Column:
-    """Literal array: for each slot, the power of two of how often its words occur."""
-    words = texts.select(F.explode(_words(F.translate("text", "\n", " "))).alias("word")).where("word <> ''")
-    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    power = {r.slot: r["count"].bit_length() for r in counts.collect()}
-    return F.split(F.lit(",".join(str(power.get(i, 0)) for i in range(SLOTS))), ",").cast("array<long>")
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for _, part in _parts(batches):
+            slot, times = np.unique(_slot(word_hashes(part)[0]), return_counts=True)
+            counts[slot] += times
+        used = np.flatnonzero(counts)
+        for at in np.split(used, range(1 << 18, len(used), 1 << 18)):
+            yield pa.RecordBatch.from_pydict({"slot": at.astype(np.int32), "times": counts[at]})
 
+    power = F.length(F.bin("times")).cast("byte").alias("power")
+    counts = texts.mapInArrow(counted, "slot int, times long").groupBy("slot").agg(F.sum("times").alias("times"))
+    common = counts.where("times > 1").select("slot", power).toArrow()
+    out = np.ones(SLOTS, np.uint8)
+    out[common.column("slot").to_numpy()] = common.column("power").to_numpy()
+    return out
 
-def _lines(texts: DataFrame, commonness: Column) -> DataFrame:
-    """``doc, line, words`` of every line with a word.
+
+def _word_sets(lines: list[bytes], commonness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of each line, one line after the other, and how many each has.
 
     Words are numbers in one order for the whole corpus, rarest first: the commonness
     of the slot, then a 57-bit hash.
     """
+    hashes, counts = word_hashes(lines)
+    words = commonness[_slot(hashes)].astype(np.int64) << _HASH_BITS | (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+    line = np.repeat(np.arange(len(lines)), counts)
+    words = words[np.lexsort((words, line))]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    return words[new], np.bincount(line[new], minlength=len(lines))
 
-    def number(hashed: Column) -> Column:
-        return F.shiftleft(F.get(commonness, _slot(hashed)), 57).bitwiseOR(F.shiftrightunsigned(hashed, 7))
 
-    hashes = F.array_remove(F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
-    return (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select("doc", "line", F.sort_array(F.transform(F.array_distinct(hashes), number)).alias("words"))
-        .where(F.size("words") > 0)
-    )
+def _set_ids(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each word set."""
+    return mixed(np.add.reduceat(mixed(words.view(np.uint64)), starts)).view(np.int64)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
+
+
+def _keys(texts: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
+    """One row per line with a word: its place, set, number of words, word parities and rarest words.
+
+    ``prefix`` leaves out the ``skipped`` first words, which occur nowhere else.
+    """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in _parts(batches):
+            split = [t.split(b"\n") for t in part]
+            sizes = np.array([len(s) for s in split])
+            words, n = _word_sets([line for s in split for line in s], commonness)
+            if not len(words):
+                continue
+            line = np.arange(len(n)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            full = np.flatnonzero(n)
+            doc, line, n = np.repeat(np.arange(len(part)), sizes)[full], line[full], n[full]
+            starts = np.cumsum(n) - n
+            first = n + percent * n // -100 + 1
+            place = np.arange(len(words)) - np.repeat(starts, n)
+            sought = (place < np.repeat(first, n)) & (words >> _HASH_BITS > 1)
+            kept = np.add.reduceat(sought.astype(np.int64), starts)
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & 63).astype(np.uint64), starts)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc": rows.column("doc").take(pa.array(doc)),
+                    "line": line.astype(np.int32),
+                    "set": _set_ids(words, starts),
+                    "n": n.astype(np.int32),
+                    "parity": parity.view(np.int64),
+                    "skipped": (first - kept).astype(np.int32),
+                    "prefix": _lists(words[sought], kept),
+                }
+            )
+
+    columns = "line int, set long, n int, parity long, skipped int, prefix array<long>"
+    return texts.mapInArrow(keyed, f"doc {texts.schema['doc'].dataType.simpleString()}, {columns}")
 
 
 def _least_overlap(n: Column, m: Column, percent: int) -> Column:
@@ -60,21 +132,82 @@ def _least_overlap(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(F.lit(percent) * (n + m) / F.lit(100 + percent))
 
 
-def _candidates(lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of word sets that may be similar, by prefix, length and position."""
-    prefixes = lines.select("set", "n", F.posexplode("prefix").alias("at", "word")).distinct()
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    n, m, i, j = F.col("a.n"), F.col("b.n"), F.col("a.at"), F.col("b.at")
-    possible = F.least(i, j) + F.least(n - i, m - j)
-    smaller = (n < m) | ((n == m) & (F.col("a.set") < F.col("b.set")))
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether two entries of a word may belong to similar sets, by length, parity and position."""
+    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.at"), F.col(f"{b}.at")
+    least = _least_overlap(n, m, percent)
+    different = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    shared = F.least(i, j) + F.least(n - i, m - j)
+    lengths = F.least(n, m) * 100 >= F.greatest(n, m) * percent
+    return lengths & (different <= n + m - 2 * least) & (shared >= least)
+
+
+def _pairs(a: DataFrame, b: DataFrame, chosen: Column, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different sets that may be similar, from entries with the same word."""
+    joined = a.alias("a").join(b.alias("b"), F.col("a.word") == F.col("b.word"))
     return (
-        a.join(b, F.col("a.word") == F.col("b.word"))
-        .where(smaller & (n * 100 >= m * percent) & (possible >= _least_overlap(n, m, percent)))
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
+        joined.where(chosen & _possible("a", "b", percent))
+        .select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b"))
         .distinct()
     )
 
 
+def _later_sets(pairs: DataFrame, sets: DataFrame, texts: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
+    """The set of each pair that begins later, if all words of both show that they are similar."""
+
+    def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, part in _parts(batches):
+            wanted = [sorted(w) for w in rows.column("wanted").to_pylist()]
+            split = [t.split(b"\n") for t in part]
+            words, n = _word_sets([s[i] for s, w in zip(split, wanted, strict=True) for i in w], commonness)
+            if not len(words):
+                continue
+            doc = np.repeat(np.arange(len(part)), [len(w) for w in wanted])
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "set": _set_ids(words, np.cumsum(n) - n),
+                    "doc": rows.column("doc").take(pa.array(doc)),
+                    "line": np.array([i for w in wanted for i in w], np.int32),
+                    "words": _lists(words, n),
+                }
+            )
+
+    sought = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    begins = sets.join(sought, "set", "left_semi").select("first.*")
+    wanted = stored(begins.groupBy("doc").agg(F.collect_set("line").alias("wanted")))
+    kind = texts.schema["doc"].dataType.simpleString()
+    words = stored(
+        texts.join(wanted, "doc").mapInArrow(worded, f"set long, doc {kind}, line int, words array<long>")
+    ).dropDuplicates(["set"])
+    first = F.struct("doc", "line")
+    a, b = (words.select(F.col("set").alias(s), first.alias(f"first_{s}"), F.col("words").alias(f"words_{s}")) for s in "ab")
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    similar = shared * 100 >= (F.size("words_a") + F.size("words_b") - shared) * percent
+    later = F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a"))
+    return pairs.join(a, "a").join(b, "b").where(similar).select(later.alias("set")).distinct()
+
+
+def _similar_sets(sets: DataFrame, texts: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
+    """Sets that are similar to one that begins earlier."""
+    entries = sets.select("set", "first", "n", "parity", "skipped", F.posexplode("prefix").alias("at", "word")).select(
+        "set", "first", "n", "parity", "word", (F.col("at") + F.col("skipped")).alias("at")
+    )
+    frequent = F.shiftright("word", _HASH_BITS) >= FREQUENT
+    often = entries.where(frequent)
+    # Half of a word's number is enough to meet on.
+    seldom = entries.where(~frequent).drop("first").withColumn("word", F.col("word").bitwiseAND((1 << 31) - 1).cast("int"))
+    earliest = often.groupBy("word").agg(F.min(F.struct("first", "set", "n", "parity", "at")).alias("e")).select("word", "e.*")
+    different = F.col("a.set") != F.col("b.set")
+    near_earliest = stored(_pairs(earliest, often, different, percent))
+    settled = stored(_later_sets(near_earliest, sets, texts, commonness, percent))
+    unsettled = often.join(settled, "set", "left_anti")
+    others = _pairs(seldom, seldom, F.col("a.set") < F.col("b.set"), percent).unionByName(
+        _pairs(unsettled, often, different & (F.col("b.first") < F.col("a.first")), percent)
+    )
+    pairs = stored(others.distinct())
+    return settled.unionByName(_later_sets(pairs, sets, texts, commonness, percent)).distinct()
+
+
 def drop_similar_lines(
     docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -87,39 +220,15 @@ def drop_similar_lines(
     id stay whole and remove nothing.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    commonness = _commonness(texts)
-    n = F.size("words")
-    keyed = checkpointed(
-        _lines(texts.where(F.col("doc").isNotNull()), commonness).select(
-            "doc",
-            "line",
-            n.alias("n"),
-            F.xxhash64("words").alias("set"),
-            F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("prefix"),
-        )
-    )
+    lower = texts.where(F.col("doc").isNotNull()).select("doc", F.lower("text").cast("binary").alias("low"))
+    commonness = _commonness(lower)
+    keyed = stored(_keys(lower, commonness, percent))
     place = F.struct("doc", "line")
-    sets = keyed.groupBy("set").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
-    pairs = checkpointed(_candidates(keyed, percent))
-    sought = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    found = sets.join(sought, "set").select("set", "first", F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
-    in_docs = texts.join(found.select("doc").distinct(), "doc", "left_semi")
-    compared = checkpointed(
-        _lines(in_docs, commonness).join(found, ["doc", "line"]).select("set", "first", "words").dropDuplicates(["set"])
-    )
-    a, b = (compared.select(*[F.col(c).alias(f"{c}_{s}") for c in compared.columns]) for s in "ab")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    similar = shared * 100 >= (F.size("words_a") + F.size("words_b") - shared) * percent
-    later = (
-        pairs.join(a, pairs["a"] == a["set_a"])
-        .join(b, pairs["b"] == b["set_b"])
-        .where(similar)
-        .select(F.when(F.col("first_a") < F.col("first_b"), F.col("set_b")).otherwise(F.col("set_a")).alias("set"))
-        .distinct()
-        .withColumn("all", F.lit(True))
-    )
-    repeated = sets.join(later, "set", "left").where("lines > 1 or all")
-    removed = (
+    same = [F.first(c).alias(c) for c in ("n", "parity", "skipped", "prefix")]
+    sets = stored(keyed.groupBy("set").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"), *same))
+    later = _similar_sets(sets, lower, commonness, percent).withColumn("all", F.lit(True))
+    repeated = sets.select("set", "first", "lines").join(later, "set", "left").where("lines > 1 or all")
+    removed = stored(
         keyed.select("doc", "line", "set")
         .join(repeated, "set")
         .where(F.coalesce("all", F.lit(False)) | (place != F.col("first")))
