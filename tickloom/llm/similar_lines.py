@@ -31,6 +31,9 @@ SLOTS = 1 << 22
 #: Words with so many binary digits in the count of their slot (128 occurrences or more) are frequent.
 FREQUENT = 8
 _HASH_BITS = 57
+#: For 128 groups of words, whether a line has an odd number of words of the group. With 64 groups,
+#: unrelated lines of 150 words pass as similar.
+_PARITY = ("parity", "parity_high")
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -110,20 +113,22 @@ def _keys(texts: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
             place = np.arange(len(words)) - np.repeat(starts, n)
             sought = (place < np.repeat(first, n)) & (words >> _HASH_BITS > 1)
             kept = np.add.reduceat(sought.astype(np.int64), starts)
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & 63).astype(np.uint64), starts)
+            bit = np.uint64(1) << (words & 63).astype(np.uint64)
+            high = words & 64 > 0
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc": rows.column("doc").take(pa.array(doc)),
                     "line": line.astype(np.int32),
                     "set": _set_ids(words, starts),
                     "n": n.astype(np.int32),
-                    "parity": parity.view(np.int64),
+                    "parity": np.bitwise_xor.reduceat(np.where(high, np.uint64(0), bit), starts).view(np.int64),
+                    "parity_high": np.bitwise_xor.reduceat(np.where(high, bit, np.uint64(0)), starts).view(np.int64),
                     "skipped": (first - kept).astype(np.int32),
                     "prefix": _lists(words[sought], kept),
                 }
             )
 
-    columns = "line int, set long, n int, parity long, skipped int, prefix array<long>"
+    columns = "line int, set long, n int, parity long, parity_high long, skipped int, prefix array<long>"
     return texts.mapInArrow(keyed, f"doc {texts.schema['doc'].dataType.simpleString()}, {columns}")
 
 
@@ -136,10 +141,10 @@ def _possible(a: str, b: str, percent: int) -> Column:
     """Whether two entries of a word may belong to similar sets, by length, parity and position."""
     n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.at"), F.col(f"{b}.at")
     least = _least_overlap(n, m, percent)
-    different = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
+    low, high = (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _PARITY)
     shared = F.least(i, j) + F.least(n - i, m - j)
     lengths = F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    return lengths & (different <= n + m - 2 * least) & (shared >= least)
+    return lengths & (low + high <= n + m - 2 * least) & (shared >= least)
 
 
 def _pairs(a: DataFrame, b: DataFrame, chosen: Column, percent: int) -> DataFrame:
@@ -189,14 +194,14 @@ def _later_sets(pairs: DataFrame, sets: DataFrame, texts: DataFrame, commonness:
 
 def _similar_sets(sets: DataFrame, texts: DataFrame, commonness: np.ndarray, percent: int) -> DataFrame:
     """Sets that are similar to one that begins earlier."""
-    entries = sets.select("set", "first", "n", "parity", "skipped", F.posexplode("prefix").alias("at", "word")).select(
-        "set", "first", "n", "parity", "word", (F.col("at") + F.col("skipped")).alias("at")
+    entries = sets.select("set", "first", "n", *_PARITY, "skipped", F.posexplode("prefix").alias("at", "word")).select(
+        "set", "first", "n", *_PARITY, "word", (F.col("at") + F.col("skipped")).alias("at")
     )
     frequent = F.shiftright("word", _HASH_BITS) >= FREQUENT
     often = entries.where(frequent)
     # Half of a word's number is enough to meet on.
     seldom = entries.where(~frequent).drop("first").withColumn("word", F.col("word").bitwiseAND((1 << 31) - 1).cast("int"))
-    earliest = often.groupBy("word").agg(F.min(F.struct("first", "set", "n", "parity", "at")).alias("e")).select("word", "e.*")
+    earliest = often.groupBy("word").agg(F.min(F.struct("first", "set", "n", *_PARITY, "at")).alias("e")).select("word", "e.*")
     different = F.col("a.set") != F.col("b.set")
     near_earliest = stored(_pairs(earliest, often, different, percent))
     settled = stored(_later_sets(near_earliest, sets, texts, commonness, percent))
@@ -224,7 +229,7 @@ def drop_similar_lines(
     commonness = _commonness(lower)
     keyed = stored(_keys(lower, commonness, percent))
     place = F.struct("doc", "line")
-    same = [F.first(c).alias(c) for c in ("n", "parity", "skipped", "prefix")]
+    same = [F.first(c).alias(c) for c in ("n", *_PARITY, "skipped", "prefix")]
     sets = stored(keyed.groupBy("set").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"), *same))
     later = _similar_sets(sets, lower, commonness, percent).withColumn("all", F.lit(True))
     repeated = sets.select("set", "first", "lines").join(later, "set", "left").where("lines > 1 or all")
