@@ -163,22 +163,25 @@ def upsert_bars(
 
     Only the day partitions holding touched windows are rewritten (dynamic
     partition overwrite), through ``staging`` because a table cannot be
-    overwritten while it is read. The touched bars are recomputed from
-    ``record_store`` plus ``new_records``, so running the same merge twice
-    changes nothing.
+    overwritten while it is read. The touched bars are recomputed from the records
+    of their time range in ``record_store`` and ``new_records``, so running the same
+    merge twice changes nothing.
     """
     w_us = width_seconds * MICROS_PER_SECOND
     new = D.decode_ticks(D.distinct_records(new_records))
     touched = new.select(
         "symbol", F.timestamp_micros(F.floor(epoch_micros("timestamp") / F.lit(w_us)) * F.lit(w_us)).alias("_ws")
     ).distinct().checkpoint(eager=True)
-    everything = D.distinct_records(record_store.unionByName(new_records))
+    lo, hi, days = touched.agg(
+        F.min("_ws"), F.max("_ws") + F.make_dt_interval(secs=F.lit(width_seconds)), F.collect_set(_day_of("_ws"))
+    ).first()
+    in_range = (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
+    everything = D.distinct_records(record_store.where(in_range).unionByName(new_records.where(in_range)))
     ticks = D.decode_ticks(everything).withColumn(
         "_ws", F.timestamp_micros(F.floor(epoch_micros("timestamp") / F.lit(w_us)) * F.lit(w_us))
     )
     hit = ticks.join(touched, [ticks["symbol"].eqNullSafe(touched["symbol"]), ticks["_ws"] == touched["_ws"]], "left_semi")
     fresh = B.time_bars(hit, "timestamp", width_seconds).withColumn("day_no", _day_of("window.start"))
-    days = [r[0] for r in touched.select(_day_of("_ws")).distinct().collect()]
     current = spark.read.parquet(table).where(F.col("day_no").isin(days))
     keep = current.join(
         touched, [current["symbol"].eqNullSafe(touched["symbol"]), current["window.start"] == touched["_ws"]], "left_anti"
