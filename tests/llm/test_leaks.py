@@ -30,8 +30,7 @@ def test_leaks(spark):
             edited.insert(8, "added")
         text = [*some(rng.randint(0, 900)), ", ".join(edited).upper(), *some(rng.randint(0, 900))]
         docs.append((10 + k, " ".join(text)))
-        if k < 4 or len(item) > 6:
-            want.add((10 + k, k % 4))
+        want.add((10 + k, k % 4))
     docs += [(50 + i, " ".join(some(500))) for i in range(20)] + [(80, " ".join(items[3][:30]))] + docs[-1:]
     rows = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], DOCS)
     bench = spark.createDataFrame([*((i, " ".join(x)) for i, x in enumerate(items)), (0, " ".join(items[0])),
@@ -40,3 +39,12 @@ def test_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted(want)
     assert benchmark_leaks(rows.limit(0), bench).collect() == []
     assert benchmark_leaks(rows, bench.limit(0)).collect() == []
+
+
+def test_any_three_unchanged_words_lead_to_an_item(spark):
+    item = [f"w{i}" for i in range(20)]
+    replaced = ["new" if i % 5 == 4 else w for i, w in enumerate(item)]
+    added = [x for i, w in enumerate(item) for x in ([w, "new"] if i % 4 == 1 else [w])]
+    docs = spark.createDataFrame([(1, " ".join(replaced), "x", 1), (2, " ".join(added), "x", 1)], DOCS)
+    found = benchmark_leaks(docs, spark.createDataFrame([(7, " ".join(item))], ITEMS)).collect()
+    assert sorted((r.doc_id, r.similarity) for r in found) == [(1, 0.8), (2, 1.0)]

@@ -1,20 +1,19 @@
 """Documents that contain benchmark items, also edited ones.
 
-Short word n-grams of the items lead to passages that may hold them. N-grams are
-counted over all documents, and in every stretch of an item only the rarest one is
-a seed, placed so that any ``run`` unchanged words in a row contain a seed. Each
-passage around a seed is then aligned with its item word by word (Smith-Waterman),
-which allows for changed, added and missing words.
+Every run of three words of an item is a seed that leads to passages which may hold
+the item. Each passage around a seed is then aligned with its item word by word
+(Smith-Waterman), which allows for changed, added and missing words.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.common import checkpointed
@@ -22,6 +21,8 @@ from tickloom.llm.word_hashes import slices, spans, windows, word_hashes
 
 #: Bits of the filter that spares most n-grams the join; fixed, whatever the number of items.
 FILTER_BITS = 1 << 24
+#: Unchanged words in a row that lead to an alignment.
+SEED = 3
 _WORDS = re.compile(r"[^\W_]+")
 _SCALE = 1 << 20
 
@@ -94,7 +95,6 @@ def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     similarity: float = 0.8,
-    run: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -103,12 +103,10 @@ def benchmark_leaks(
     """One row per document and item found in it: ``doc_id, item_id, similarity, passage``.
 
     An item is found if at least ``similarity`` of its words align with a passage and
-    ``run`` words in a row are unchanged. Case and punctuation do not count. Items of
+    three words in a row are unchanged. Case and punctuation do not count. Items of
     fewer than three words, null texts, and rows without an id are never found; items
     and documents that repeat are reported once.
     """
-    size = min(3, run)
-
     @F.pandas_udf("string")
     def plain(texts: pd.Series) -> pd.Series:
         return pd.Series([_plain(t).decode() for t in texts], dtype="object")
@@ -119,7 +117,7 @@ def benchmark_leaks(
         .distinct()
         .withColumn("length", F.size(F.split("words", " ")))
     )
-    grams = checkpointed(_item_grams(items, size))
+    grams = checkpointed(_item_grams(items, SEED))
     longest = items.agg(F.max("length")).first()[0] or 0
     reach = longest + longest // 4 + 2
     bits = _filter(grams)
@@ -131,7 +129,7 @@ def benchmark_leaks(
             texts = [_plain(t) for t in frame["text"]]
             rows = []
             for part in slices(np.array([len(t) for t in texts])):
-                found, text, start = _grams(texts[part], size)
+                found, text, start = _grams(texts[part], SEED)
                 hit = np.flatnonzero(passes[_slot(found)])
                 far = np.flatnonzero((np.diff(text[hit]) != 0) | (np.diff(start[hit]) > 2 * reach)) + 1
                 words, last = [], -1
@@ -140,7 +138,7 @@ def benchmark_leaks(
                         last = text[group[0]]
                         words = texts[part][last].split()
                     first = max(0, int(start[group[0]]) - reach)
-                    cut = b" ".join(words[first : int(start[group[-1]]) + size + reach]).decode()
+                    cut = b" ".join(words[first : int(start[group[-1]]) + SEED + reach]).decode()
                     doc = int(frame["doc"].iloc[part.start + last])
                     rows.append((doc, first, cut, found[group].view(np.int64), start[group] - first))
             yield pd.DataFrame(rows, columns=["doc", "first", "words", "grams", "places"])
@@ -153,19 +151,9 @@ def benchmark_leaks(
     hits = near.select("doc", "first", F.explode(F.arrays_zip("grams", "places")).alias("hit")).select(
         "doc", "first", F.col("hit.grams").alias("gram"), F.col("hit.places").alias("at")
     )
-    counts = hits.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    # An n-gram is a seed if it is the rarest of some ``run - size + 1`` neighbours.
-    neighbours = Window.partitionBy("item").orderBy("place").rowsBetween(0, run - size)
-    rarity = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram", "place")
-    seeds = (
-        grams.join(counts, "gram", "left")
-        .select("item", F.min(rarity).over(neighbours).alias("seed"))
-        .select("item", "seed.gram", "seed.place")
-        .distinct()
-    )
     slack = F.ceil(F.col("length") / 4) + 2
     places = (
-        hits.join(seeds, "gram")
+        hits.join(grams.select("item", "gram", "place"), "gram")
         .join(items.select("item", "length"), "item")
         .withColumn("begin", F.col("at") - F.col("place"))
         .groupBy("doc", "first", "item", "length", F.floor(F.col("begin") / slack).alias("near"))
@@ -182,8 +170,14 @@ def benchmark_leaks(
     @F.pandas_udf("double")
     def share(sought: pd.Series, passage: pd.Series) -> pd.Series:
         a, b = [x.split() for x in sought], [x.split() for x in passage]
-        sizes = np.array([len(x) * len(y) for x, y in zip(a, b, strict=True)])
-        return pd.Series(np.concatenate([aligned(a[p], b[p]) for p in slices(sizes)] or [np.zeros(0)]))
+        # No alignment matches more words than the two have in common in any order.
+        common = np.array([(Counter(x) & Counter(y)).total() / max(1, len(x)) for x, y in zip(a, b, strict=True)])
+        likely = np.flatnonzero(common >= similarity)
+        a, b = [a[i] for i in likely], [b[i] for i in likely]
+        sizes = np.array([len(x) * len(y) for x, y in zip(a, b, strict=True)], int)
+        out = np.zeros(len(common))
+        out[likely] = np.concatenate([aligned(a[p], b[p]) for p in slices(sizes) if a] or [np.zeros(0)])
+        return pd.Series(out)
 
     return (
         pairs.withColumn("similarity", share("sought", "passage"))
