@@ -29,6 +29,22 @@ def test_main_text_without_article():
     assert main_text(page).count("\n") == 2
 
 
+def test_main_text_inside_marked_elements():
+    text = "A paragraph that holds quite a few words of running text."
+    body = f"<nav><a>Home</a></nav><article><p>{text}<p>{text}</article>"
+    pages = [
+        f"<head><title>T</title><body>{body}",
+        f"<head><meta charset=utf-8><div>{body}</div>",
+        f"<body><form action=x>{body}<input></form></body>",
+        f"<body><a>Skip</a><div class=has-sidebar>{body}<div class=sidebar><p>{text}</p></div></div></body>",
+        f"<body><form><div class=no-menu><div><p>{text}<p>{text}</div></div></form></body>",
+        f"<body><div class=search><main><p>{text}<p>{text}</main></div><p>Imprint</p></body>",
+        f"<body>{body}<div class=comments>" + f"<article><p>{text}</article>" * 9 + "</div></body>",
+    ]
+    assert [main_text(page).split("\n")[:2] for page in pages] == [[text, text]] * 7
+    assert main_text(pages[3]).count(text) == main_text(pages[6]).count(text) == 2
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<script>x") == main_text("<p> </p>") == ""
     assert main_text("just  text") == "just text"

@@ -32,6 +32,10 @@ OUTSIDE = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title video audio".split()
 )
+#: Those of them that can stand around a ``main`` element, if only because their end tag is missing.
+AROUND = frozenset("aside dialog footer form menu nav".split())
+#: Elements that leave an open head open.
+HEAD = frozenset("base html link meta noscript script style template title".split())
 #: Words of class, id and role values that mark something other than the main text.
 MARKED = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -48,20 +52,24 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text, tags, region, outside]`` for each line of a page."""
+    """Collects ``[text, tags, region, element]`` for each line of a page, and its elements.
+
+    Elements are numbered in the order in which they begin, so parents come before children.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[list] = []
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.names, self.parents, self.marks = [""], [0], [False]
         self.parts: list[str] = []
-        self.tags = self.elements = 0
+        self.tags = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, region, outside = self.open[-1]
-            self.lines.append([text, self.tags, region, outside])
+            _, region, element = self.open[-1]
+            self.lines.append([text, self.tags, region, element])
         self.parts, self.tags = [], 0
 
     def _marked(self, tag: str, attrs: list) -> bool:
@@ -75,10 +83,12 @@ class _Lines(HTMLParser):
         return not MARKED.isdisjoint(words)
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD:
+            self._close("head")
         if tag in ENDS_PARAGRAPH and any(name == "p" for name, _, _ in self.open):
             self._close("p")
         marked = self._marked(tag, attrs)
-        if tag not in INLINE or marked and not self.open[-1][2]:
+        if tag not in INLINE or marked:
             self._end_line()
         self.tags += 1
         if tag in VOID:
@@ -87,12 +97,15 @@ class _Lines(HTMLParser):
             return
         if tag in ("td", "th"):
             self.parts.append(" ")
-        self.elements += 1
-        _, region, outside = self.open[-1]
+        _, region, parent = self.open[-1]
+        element = len(self.names)
+        self.names.append(tag)
+        self.parents.append(parent)
+        self.marks.append(marked)
         inside_article = any(name in ("main", "article") for name, _, _ in self.open)
         if tag not in INLINE and not inside_article and tag not in ("p", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6"):
-            region = self.elements
-        self.open.append((tag, region, outside or marked))
+            region = element
+        self.open.append((tag, region, element))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -102,7 +115,7 @@ class _Lines(HTMLParser):
     def _close(self, tag: str) -> None:
         at = max((i for i, (name, _, _) in enumerate(self.open) if name == tag), default=0)
         if at:
-            if any(name not in INLINE or outside != self.open[at - 1][2] for name, _, outside in self.open[at:]):
+            if any(name not in INLINE or self.marks[element] for name, _, element in self.open[at:]):
                 self._end_line()
             del self.open[at:]
 
@@ -111,6 +124,8 @@ class _Lines(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         self.parts.append(data)
 
     def close(self):
@@ -118,6 +133,51 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def _outside(page: _Lines) -> list[bool]:
+    """For each element, whether its text is known to be something else than main text.
+
+    A mark holds for everything in an element, but not for a ``main`` in it, nor for an
+    ``article`` with most of the page's text. A form, or an element marked by its names,
+    is only a wrapper if it holds most of the text and next to nothing unmarked stands
+    outside it; a long list of comments has the article outside it.
+    """
+    mark = [0]  # nearest marked element around each element, or -1 if none of its text can count, -2 not even in a main
+    for k in range(1, len(page.names)):
+        name, around = page.names[k], mark[page.parents[k]]
+        if around == -2 or name in OUTSIDE and name not in AROUND:
+            mark.append(-2)
+        elif name == "main":
+            mark.append(0)
+        elif around == -1 or name in OUTSIDE and name != "form":
+            mark.append(-1)
+        else:
+            mark.append(k if page.marks[k] else around)
+    sizes, own = [0] * len(mark), [0] * len(mark)
+    for text, _, _, element in page.lines:
+        if mark[element] >= 0:
+            sizes[element] += len(text)
+            own[mark[element]] += len(text)
+    for k in range(len(mark) - 1, 0, -1):
+        sizes[page.parents[k]] += sizes[k]
+    most = [2 * size > sizes[0] for size in sizes]
+    wrappers, unmarked = set(), own[0]
+    for k in range(1, len(mark)):
+        if mark[k] == k and most[k]:
+            if 10 * unmarked >= sizes[k]:
+                break
+            wrappers.add(k)
+            unmarked += own[k]
+    out = [False]
+    for k in range(1, len(mark)):
+        if mark[k] < 0:
+            out.append(True)
+        elif page.names[k] == "main" or page.names[k] == "article" and most[k]:
+            out.append(False)
+        else:
+            out.append(out[page.parents[k]] or page.marks[k] and k not in wrappers)
+    return out
+
+
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """Values averaged along the page with Gaussian weights; the ends repeat the last value."""
     reach = int(np.ceil(3 * sigma))
@@ -134,15 +194,15 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     page.close()
     if not page.lines:
         return ""
-    ratio = np.array([0.0 if outside else len(text) / max(1, tags) for text, tags, _, outside in page.lines])
+    known = _outside(page)
+    outside = [known[element] for *_, element in page.lines]
+    ratio = np.array([0.0 if o else len(line[0]) / max(1, line[1]) for line, o in zip(page.lines, outside, strict=True)])
     density = smoothed(ratio, sigma)
     # A line of links beside prose is lifted by smoothing, so a cluster also needs a line that is dense itself.
     both = np.minimum(ratio, density)
     least = min(density.std(), both.max())
-    dense = {
-        region for (_, _, region, outside), d in zip(page.lines, both, strict=True) if not outside and d >= least
-    }
-    return "\n".join(text for text, _, region, outside in page.lines if region in dense and not outside)
+    dense = {line[2] for line, o, d in zip(page.lines, outside, both, strict=True) if not o and d >= least}
+    return "\n".join(line[0] for line, o in zip(page.lines, outside, strict=True) if line[2] in dense and not o)
 
 
 def main_text_column(html: Column, sigma: float = 1.0) -> Column:
