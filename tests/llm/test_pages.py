@@ -29,6 +29,16 @@ def test_main_text_without_article():
     assert main_text(page).count("\n") == 2
 
 
+def test_short_blocks_between_paragraphs():
+    text = "<p>A paragraph that holds quite a few words of running text, and then some more of them.</p>"
+    short = "<ul><li>Eggs<li>Milk</ul><table><tr><td>1<td>2</table><blockquote>So.</blockquote><div><p>Yes.</div>"
+    menu = "<div><a>a</a><a>b</a><a>c</a></div>"
+    for start, end in (("<div>", "</div>"), ("<div><section>", "</section></div>"), ("", "")):
+        lines = main_text(f"<body>{menu}{start}{text * 3}{short}{text * 3}{end}{menu}</body>").split("\n")
+        assert lines[3:-3] == ["Eggs", "Milk", "1 2", "So.", "Yes."] and len(lines) == 11
+    assert main_text(f"<body>{menu}<div>{text * 3}{short}</div></body>").endswith("So.\nYes.")
+
+
 def test_main_text_inside_marked_elements():
     text = "A paragraph that holds quite a few words of running text."
     body = f"<nav><a>Home</a></nav><article><p>{text}<p>{text}</article>"

@@ -5,8 +5,9 @@ tags in each. The ratio of text to tags is high in running prose and low in menu
 text in menus, forms, adverts and the like, known by element, role or class, counts
 as zero. The ratios are smoothed along the page with a Gaussian, so that a short
 paragraph between long ones keeps up with them, and lines above the threshold form
-the content clusters. The content region is then everything in the elements that
-hold a cluster, except the text known to be something else.
+the content clusters. The content region is then everything in the articles that
+hold a cluster, or on pages without one in the smallest element around all clusters,
+except the text known to be something else.
 """
 
 from __future__ import annotations
@@ -178,6 +179,27 @@ def _outside(page: _Lines) -> list[bool]:
     return out
 
 
+def _content(page: _Lines, clusters: list[int]) -> list[bool]:
+    """For each line, whether it belongs to the content region of the lines in ``clusters``."""
+    regions = {page.lines[k][2] for k in clusters}
+    if not regions or any(page.names[r] in ("main", "article") for r in regions):
+        return [line[2] in regions for line in page.lines]
+    around = min(regions)
+    for region in regions:
+        while region != around:
+            if region > around:
+                region = page.parents[region]
+            else:
+                around = page.parents[around]
+    if page.names[around] in ("", "html", "body"):
+        # Menus without a mark stand here too, before and after the text.
+        return [clusters[0] <= k <= clusters[-1] or line[2] in regions for k, line in enumerate(page.lines)]
+    inside = [False] * len(page.names)
+    for k in range(around, len(inside)):
+        inside[k] = k == around or inside[page.parents[k]]
+    return [inside[line[3]] for line in page.lines]
+
+
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """Values averaged along the page with Gaussian weights; the ends repeat the last value."""
     reach = int(np.ceil(3 * sigma))
@@ -201,8 +223,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     # A line of links beside prose is lifted by smoothing, so a cluster also needs a line that is dense itself.
     both = np.minimum(ratio, density)
     least = min(density.std(), both.max())
-    dense = {line[2] for line, o, d in zip(page.lines, outside, both, strict=True) if not o and d >= least}
-    return "\n".join(line[0] for line, o in zip(page.lines, outside, strict=True) if line[2] in dense and not o)
+    clusters = [k for k, (o, d) in enumerate(zip(outside, both, strict=True)) if not o and d >= least]
+    content = _content(page, clusters)
+    return "\n".join(line[0] for line, o, c in zip(page.lines, outside, content, strict=True) if c and not o)
 
 
 def main_text_column(html: Column, sigma: float = 1.0) -> Column:
