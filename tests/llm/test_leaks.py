@@ -48,3 +48,15 @@ def test_any_three_unchanged_words_lead_to_an_item(spark):
     docs = spark.createDataFrame([(1, " ".join(replaced), "x", 1), (2, " ".join(added), "x", 1)], DOCS)
     found = benchmark_leaks(docs, spark.createDataFrame([(7, " ".join(item))], ITEMS)).collect()
     assert sorted((r.doc_id, r.similarity) for r in found) == [(1, 0.8), (2, 1.0)]
+
+
+def test_item_with_foreign_words_in_its_middle(spark):
+    item, other = [f"w{i}" for i in range(40)], [f"x{i}" for i in range(200)]
+    texts = [other[:100] + item[:20] + other[100 : 100 + n] + item[20:] + other[150:] for n in (21, 39)]
+    # Sixteen of twenty words, next to fifteen that score more.
+    short = [f"y{i}" for i in range(20)]
+    texts.append(["new" if i % 5 == 4 else w for i, w in enumerate(short)] + other[:12] + short[:15])
+    docs = spark.createDataFrame([(i, " ".join(t), "x", 1) for i, t in enumerate(texts)], DOCS)
+    bench = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short))], ITEMS)
+    found = benchmark_leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(0, 7, 1.0), (1, 7, 1.0), (2, 8, 0.8)]

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.common import checkpointed
+from tickloom.llm.common import checkpointed, stored
 from tickloom.llm.word_hashes import slices, spans, windows, word_hashes
 
 #: Bits of the filter that spares most n-grams the join; fixed, whatever the number of items.
@@ -119,7 +119,7 @@ def benchmark_leaks(
     )
     grams = checkpointed(_item_grams(items, SEED))
     longest = items.agg(F.max("length")).first()[0] or 0
-    reach = longest + longest // 4 + 2
+    reach = 3 * longest + 2
     bits = _filter(grams)
 
     def passages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,8 +127,8 @@ def benchmark_leaks(
         passes = np.unpackbits(bits, bitorder="little").astype(bool)
         for frame in frames:
             texts = [_plain(t) for t in frame["text"]]
-            rows = []
-            for part in slices(np.array([len(t) for t in texts])):
+            for part in slices(np.array([len(t) for t in texts]), 1 << 19):
+                rows = []
                 found, text, start = _grams(texts[part], SEED)
                 hit = np.flatnonzero(passes[_slot(found)])
                 far = np.flatnonzero((np.diff(text[hit]) != 0) | (np.diff(start[hit]) > 2 * reach)) + 1
@@ -141,9 +141,9 @@ def benchmark_leaks(
                     cut = b" ".join(words[first : int(start[group[-1]]) + SEED + reach]).decode()
                     doc = int(frame["doc"].iloc[part.start + last])
                     rows.append((doc, first, cut, found[group].view(np.int64), start[group] - first))
-            yield pd.DataFrame(rows, columns=["doc", "first", "words", "grams", "places"])
+                yield pd.DataFrame(rows, columns=["doc", "first", "words", "grams", "places"])
 
-    near = checkpointed(
+    near = stored(
         docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
         .select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
         .mapInPandas(passages, "doc long, first long, words string, grams array<long>, places array<int>")
@@ -151,20 +151,31 @@ def benchmark_leaks(
     hits = near.select("doc", "first", F.explode(F.arrays_zip("grams", "places")).alias("hit")).select(
         "doc", "first", F.col("hit.grams").alias("gram"), F.col("hit.places").alias("at")
     )
+    # Of an alignment through a seed, each side has at most two other words for every word that
+    # matches, or it would score more without that side. The wide window holds all such alignments;
+    # the narrow one keeps a better-scoring part of the item nearby from hiding a whole one.
     slack = F.ceil(F.col("length") / 4) + 2
+    begin = F.col("at") - F.col("place")
     places = (
         hits.join(grams.select("item", "gram", "place"), "gram")
         .join(items.select("item", "length"), "item")
-        .withColumn("begin", F.col("at") - F.col("place"))
-        .groupBy("doc", "first", "item", "length", F.floor(F.col("begin") / slack).alias("near"))
-        .agg(F.min("begin").alias("lo"), F.max("begin").alias("hi"))
+        .groupBy("doc", "first", "item", "length", F.floor(begin / slack).alias("near"))
+        .agg(
+            F.min(begin).alias("lo"),
+            F.max(begin).alias("hi"),
+            F.min(F.col("at") - 3 * F.col("place")).alias("far_lo"),
+            F.max(F.col("at") + SEED + 3 * (F.col("length") - F.col("place") - SEED)).alias("far_hi"),
+        )
     )
-    lo = F.greatest(F.col("lo") - slack, F.lit(0))
+    narrow = F.struct((F.col("lo") - slack).alias("lo"), (F.col("hi") + F.col("length") + slack).alias("hi"))
+    wide = F.struct(F.col("far_lo").alias("lo"), F.col("far_hi").alias("hi"))
+    lo = F.greatest(F.col("window.lo"), F.lit(0))
+    cut = F.slice("all", (lo + 1).cast("int"), (F.col("window.hi") - lo).cast("int"))
     pairs = (
-        places.select("doc", "first", "item", lo.alias("lo"), (F.col("hi") + F.col("length") + slack).alias("hi"))
-        .join(near.select("doc", "first", F.split("words", " ").alias("all")).distinct(), ["doc", "first"])
+        places.select("doc", "first", "item", F.explode(F.array(narrow, wide)).alias("window"))
+        .join(near.select("doc", "first", F.split("words", " ").alias("all")), ["doc", "first"])
         .join(items.select("item", F.col("words").alias("sought")), "item")
-        .select("doc", "item", "sought", F.array_join(F.slice("all", (F.col("lo") + 1).cast("int"), (F.col("hi") - F.col("lo")).cast("int")), " ").alias("passage"))
+        .select("doc", "item", "sought", F.array_join(cut, " ").alias("passage"))
     )
 
     @F.pandas_udf("double")
@@ -183,6 +194,6 @@ def benchmark_leaks(
         pairs.withColumn("similarity", share("sought", "passage"))
         .where(F.col("similarity") >= similarity)
         .groupBy(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"))
-        .agg(F.max(F.struct("similarity", "passage")).alias("best"))
+        .agg(F.max(F.struct("similarity", -F.length("passage"), "passage")).alias("best"))
         .select("doc_id", "item_id", "best.similarity", "best.passage")
     )
