@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tickloom.llm import language, quality, queries
+from tickloom.llm.common import text_sample
 
 
 def test_language_of_held_out_documents(spark, sf001):
@@ -40,3 +41,11 @@ def test_quality_without_ratings(spark):
     model = quality.fit_grades(spark.createDataFrame([("a", None)], "text string, grade int"))
     texts = spark.createDataFrame([(None,), ("word",)], "text string")
     assert texts.select(quality.graded(F.col("text"), model, 2).alias("g")).where("g.tail_probability = 1").count() == 2
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [(f"text {i}", "en") for i in range(50)] + [(f"text {i % 50}", "de") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    got = [sorted(map(tuple, text_sample(d, 60, "lang").collect())) for d in (docs, docs.repartition(7))]
+    assert got[0] == got[1] and len(set(got[0])) == len(got[0]) == 60
+    assert len(text_sample(docs, 1000, "lang").collect()) == 100

@@ -28,3 +28,19 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     """Rows of ``docs`` whose id is not in the single column of ``ids``; a null id matches null."""
     gone = ids.select(F.col(ids.columns[0]).alias("_gone_id")).distinct()
     return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
+
+
+def text_sample(rows: DataFrame, size: int, label_col: str) -> DataFrame:
+    """``size`` rows of ``text`` and a label, those with the smallest text hashes; fewer if there are fewer.
+
+    Rows of one text and label count once, so a text with many copies weighs no more
+    than others, and the same rows come out on every run.
+    """
+    hashed = rows.select(F.xxhash64("text").alias("_hash"), "text", label_col)
+    chosen = hashed.select("_hash", label_col).distinct().orderBy("_hash", label_col).limit(size)
+    return (
+        hashed.join(F.broadcast(chosen), ["_hash", label_col])
+        .groupBy("_hash", label_col)
+        .agg(F.min("text").alias("text"))
+        .select("text", label_col)
+    )

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.common import text_sample
+
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 _STRETCH = 1 << 18
@@ -135,17 +137,15 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims: i
 def fit_languages(
     docs: DataFrame, sample: int = 2500, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
-    """A model of the languages of ``docs``, from about ``sample`` labelled rows chosen by hash.
+    """A model of the languages of ``docs``, from ``sample`` different labelled texts chosen by hash.
 
     Each gives its whole text and one of its lines. Rows without a language or text
     are left out. What reaches the driver is bounded: subword counts over ``BUCKETS``
-    buckets for at most four times ``sample`` texts.
+    buckets for twice ``sample`` texts.
     """
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     )
-    total = known.count()
-    share = int(min(1.0, sample / max(1, total)) * (1 << 20))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -158,8 +158,8 @@ def fit_languages(
                 }
             )
 
-    some = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
-    rows = some.mapInPandas(counted, "lang string, buckets binary, counts binary").limit(4 * sample).collect()
+    some = text_sample(known, sample, "lang")
+    rows = some.mapInPandas(counted, "lang string, buckets binary, counts binary").collect()
     rows.sort(key=lambda r: (r.lang, bytes(r.buckets), bytes(r.counts)))
     order = np.random.default_rng(1).permutation(len(rows))
     chosen = [rows[i] for i in order if rows[i].buckets]

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.common import text_sample
+
 BUCKETS = 1 << 20
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
@@ -102,23 +104,22 @@ def train(
 
 
 def fit_grades(rated: DataFrame, sample: int = 6000, text_col: str = "text", grade_col: str = "grade") -> GradeModel:
-    """A model of integer grades from 0, fitted to about ``sample`` rated rows chosen by hash.
+    """A model of integer grades from 0, fitted to ``sample`` different rated texts chosen by hash.
 
     Rows without a grade are left out. The driver gets feature numbers of at most
-    twice ``sample`` rows. With no rated rows or one grade, every document reaches it.
+    ``sample`` rows. With no rated rows or one grade, every document reaches it.
     """
     known = rated.where(F.col(grade_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")
     )
-    share = int(min(1.0, sample / max(1, known.count())) * (1 << 20))
 
     def featured(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             buckets = [features(t).astype("<i4").tobytes() for t in frame["text"]]
             yield pd.DataFrame({"grade": frame["grade"], "buckets": buckets})
 
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
-    rows = chosen.mapInPandas(featured, "grade int, buckets binary").limit(2 * sample).collect()
+    chosen = text_sample(known, sample, "grade")
+    rows = chosen.mapInPandas(featured, "grade int, buckets binary").collect()
     rows.sort(key=lambda r: (r.grade, bytes(r.buckets)))
     return train([np.frombuffer(r.buckets, "<i4") for r in rows], np.array([r.grade for r in rows], int))
 
