@@ -13,6 +13,7 @@ from tickloom.llm import (
     exact_copies,
     language,
     page_text,
+    periodic_runs,
     quality,
     repeated_passages,
     similar_lines,
@@ -119,6 +120,24 @@ def document_grades(spark: SparkSession, folder: str, least_probability: float =
     )
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document of ``docs``; all its runs and its collapsed text by SHA-256."""
+    found = docs.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("c")).select("doc_id", "c.*")
+    # Of runs of one length the first counts, and of those the one with the shortest period.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"], r.alias("run")))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("top", F.array_max(ranked)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
 #: DuckDB: groups of equal texts.
 DOCUMENT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
