@@ -18,6 +18,7 @@ from tickloom.llm import (
     repeated_passages,
     similar_lines,
     simhash,
+    target_resampling,
     url_filter,
 )
 
@@ -120,6 +121,11 @@ def document_grades(spark: SparkSession, folder: str, least_probability: float =
     )
 
 
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's."""
+    return target_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """The longest periodic run of every document of ``docs``; all its runs and its collapsed text by SHA-256."""
     found = docs.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("c")).select("doc_id", "c.*")
