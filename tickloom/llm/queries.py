@@ -20,7 +20,9 @@ from tickloom.llm import (
     simhash,
     target_resampling,
     url_filter,
+    web_archives,
 )
+from tickloom.session import run_folder
 
 #: Hosts and paths with a fixed verdict.
 URL_RULES = (
@@ -126,6 +128,20 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return target_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record reads after a way through WARC archives with segments of 8 KiB."""
+    pages, archives = _table(spark, folder, "pages"), run_folder(spark, "archives")
+    web_archives.write_archives(pages, archives, segment_bytes=1 << 13)
+    id_type = pages.schema["page_id"].dataType
+    return web_archives.read_archives(spark, archives).select(
+        web_archives.page_of(F.col("record_id")).cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        web_archives.page_of(F.col("refers_to")).cast(id_type).alias("refers_to"),
+    )
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """The longest periodic run of every document of ``docs``; all its runs and its collapsed text by SHA-256."""
     found = docs.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("c")).select("doc_id", "c.*")
