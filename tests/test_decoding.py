@@ -151,3 +151,25 @@ def test_series_csv_files_are_in_position_order(spark, tmp_path):
     write_series_csv(series, f"{tmp_path}/csv")
     lines = [line for f in sorted((tmp_path / "csv" / "symbol=S").glob("*.csv")) for line in f.read_text().splitlines()[1:]]
     assert [int(line.split(",")[0]) for line in lines] == list(range(5000))
+
+
+def test_only_whole_json_objects_count(spark):
+    tick = '{"s":"A","p":1.5,"t":5,"v":2}'
+    frame = '{"type":"trade","data":[%s]}' % tick
+    tails = ["", " \n", " x", "} x", "] x", ',"x":3', "," + tick, ',{"seal":"1"}] x', "}"]
+    for body, right in ((tick, [True, True]), (frame, [True, True])):
+        texts = [*(body + t for t in tails), f"[{body}]", "5", "null", '"a"', "", None, body[:-1]]
+        want = right + [False] * (len(texts) - 2)
+        rows = spark.createDataFrame(list(enumerate(texts)), "i int, value string").coalesce(1)
+        records = rows.select(
+            F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit("t").alias("topic"),
+            F.lit(0).alias("partition"), F.col("i").cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+        )
+        maps = [r.fields is not None for r in R.inspect_records(records).orderBy("offset").collect()]
+        assert maps == want
+        if body == tick:
+            assert [r.price is not None for r in D.decode_ticks(records).orderBy("offset").collect()] == want
+        else:
+            frames = rows.select(F.col("i").alias("frame_id"), F.current_timestamp().alias("received_at"), "value")
+            assert {r.frame_id for r in FR.frame_rejects(frames).where("reason = 'malformed'").collect()} == set(range(2, len(texts)))
+            assert FR.frame_ticks(frames).count() == 2

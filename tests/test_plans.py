@@ -31,3 +31,8 @@ def test_decode_reads_only_needed_columns(spark, sf0001):
 def test_injection_joins_on_buckets(spark, sf0001):
     plan = _plan(Q.targeted_injection(spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_frames_are_parsed_once(spark, sf0001):
+    plan = Q.frames_to_records(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import utf8, variant_text
+from ..functions.json import parse_object, utf8, variant_text
 from ..schemas import TICK_COLUMNS, TICK_PAYLOAD_DDL
 
 RECORD_ID = ["topic", "partition", "offset"]
@@ -23,12 +23,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def decode_payload(value) -> "F.Column":
     """Parse a record value with the fixed tick schema (field-level nulls on bad input).
 
-    The value stands inside an object of its own while it is parsed, so text after it
-    makes it undecodable, which the parser would otherwise overlook. Texts such as
-    ``"NaN"`` are not numbers.
+    Null unless the value is exactly one JSON object. ``NaN`` and the like are not numbers.
     """
-    whole = F.concat(F.lit('{"tick":'), utf8(value), F.lit("}"))
-    return F.from_json(whole, f"tick struct<{TICK_PAYLOAD_DDL}>", {"allowNonNumericNumbers": "false"})["tick"]
+    return parse_object(utf8(value), f"struct<{TICK_PAYLOAD_DDL}>")
 
 
 def decode_ticks(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import variant_kind, variant_text
+from ..functions.json import variant_kind, variant_text, with_variant
 from ..functions.time import floor_to
 
 REJECT_REASONS = ("malformed", "not_trade", "no_data", "empty")
@@ -22,10 +22,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     ``reason`` is null for a frame with at least one object tick, else the first
     of malformed, not_trade, no_data, empty that applies. Works on streams.
     """
-    # Inside an array, text after the frame is an error; the parser would otherwise overlook it.
-    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
-    parsed = frames.withColumn("_l", F.try_variant_get(listed, "$", "array<variant>"))
-    parsed = parsed.withColumn("_j", F.when(F.size("_l") == 1, F.get("_l", F.lit(0)))).drop("_l")
+    parsed = with_variant(frames, "value", "_j")
     is_obj = variant_kind(F.col("_j")) == "OBJECT"
     typ = variant_text(F.try_variant_get("_j", "$.type", "variant"))
     data = F.try_variant_get("_j", "$.data", "array<variant>")

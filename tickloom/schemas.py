@@ -16,8 +16,8 @@ RECORD = T.StructType(
 )
 
 # Fixed payload schema of a trade tick: symbol, price, trade time (epoch ms), volume.
-# The symbol is read as a variant so that only a JSON text counts as a symbol.
-TICK_PAYLOAD_DDL = "s variant, p double, t long, v double"
+# The symbol is read as a variant so that only a JSON text counts as a symbol. ``seal`` serves the parser.
+TICK_PAYLOAD_DDL = "s variant, p double, t long, v double, seal string"
 
 FRAME = T.StructType(
     [
