@@ -81,3 +81,27 @@ def test_bars_laws_and_repartition(spark, sf001):
     bad = a.where((F.col("low") > F.col("open")) | (F.col("open") > F.col("high"))
                   | (F.col("low") > F.col("close")) | (F.col("close") > F.col("high")))
     assert bad.count() == 0
+
+
+def test_many_specs_on_one_series(spark):
+    """Gaps that double and halve the price in turn, with overlapping halts between some of them."""
+    n, every = 200_000, 20
+    series = spark.range(n).select(
+        F.lit("H").alias("symbol"), F.col("id").alias("idx"), F.lit(0).cast("long").alias("day"), F.lit(8.0).alias("price"), F.lit(1.0).alias("volume")
+    )
+    k = F.col("id")
+    gaps = spark.range(n // every).select(
+        F.lit("H").alias("symbol"), k.cast("int").alias("spec_id"), F.lit("gap").alias("kind"), (k * every + 5).alias("start_idx"),
+        F.lit(None).cast("long").alias("day_end"), F.lit(None).cast("int").alias("duration"),
+        F.when(k % 2 == 0, 1.0).otherwise(-0.5).alias("magnitude"), F.lit(None).cast("double").alias("recovery"), F.lit(None).cast("double").alias("vol_mult"),
+    )
+    halts = gaps.where("spec_id % 10 = 0").withColumns({
+        "spec_id": F.col("spec_id") + n, "kind": F.lit("liquidity_halt"), "start_idx": F.col("start_idx") - 2, "duration": F.lit(4),
+    })
+    geo = AN.valid_geometry(series, gaps.unionByName(halts))
+    assert AN.with_groups(geo).agg(F.max("group")).first()[0] == n // every
+    number = F.floor((F.col("idx") - 5) / every)
+    after = F.when((F.col("idx") >= 5) & (number % 2 == 0), 16.0).otherwise(8.0)
+    halted = F.pmod(F.col("idx") - 3, F.lit(10 * every)) < 4
+    wrong = AN.inject(series, geo, distinct=False).where(F.col("price") != F.when(halted, 8.0).otherwise(after))
+    assert wrong.count() == 0

@@ -9,13 +9,15 @@ How it runs:
 
 1. Specs are validated against the series lengths and given their geometry:
    shape span, volume span and multiplier, tail row and label span.
-2. A per-symbol fold over the (small) spec table, in spec order, finds each
-   spec's base price and tail factor from the original prices at a few looked-up
-   rows. Volume multipliers commute, and a tail only rescales everything after
-   it, so the whole effect reduces to elementary segments of the series: on each,
-   the last shape covering it (if any), the product of later tail factors, and the
+2. Specs whose rows overlap form a group. Order matters only inside a group: a tail
+   rescales everything after it by one factor, so to later rows a group is that factor.
+   Groups are therefore folded on their own, many at a time on all tasks, each in spec
+   order. The fold finds each spec's base price and tail factor from the original prices at a
+   few looked-up rows, and reduces the group to elementary segments: on each, the last
+   shape covering it (if any), the product of later tail factors, and the
    product of volume multipliers.
-3. One range join of the series with those segments (an equi-join on a position
+3. A running product along each series carries the factors of earlier groups on.
+4. One range join of the series with those segments (an equi-join on a position
    bucket) applies everything in a single pass, however much the specs overlap.
 """
 
@@ -25,7 +27,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +92,8 @@ class CustomKind:
 
 # Width of the position buckets used to range-join segments to series rows.
 SEGMENT_BUCKET = 1 << 14
+# Neighbouring groups of overlapping specs that are folded in one call.
+GROUPS_PER_FOLD = 256
 
 
 def _per_kind(kind: Column, values: dict, default=None) -> Column:
@@ -253,7 +257,7 @@ def labels(geo: DataFrame) -> DataFrame:
 
 FOLD_INPUT = [
     "symbol", "spec_id", "kind", "n", "s", "d", "m", "q", "vmult", "shape_lo", "shape_hi",
-    "vol_lo", "vol_hi", "tail_row", "d1", "family", "p_s", "p_tail",
+    "vol_lo", "vol_hi", "tail_row", "d1", "family", "p_s", "p_tail", "group",
 ]
 
 SEGMENT_SCHEMA = T.StructType(
@@ -270,6 +274,8 @@ SEGMENT_SCHEMA = T.StructType(
         T.StructField("c3", T.DoubleType()),
         T.StructField("carry", T.DoubleType()),
         T.StructField("vmult", T.DoubleType()),
+        T.StructField("group", T.LongType()),
+        T.StructField("factor", T.DoubleType()),
     ]
 )
 
@@ -309,10 +315,11 @@ def _none(v):
 
 
 def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
-    """Segments of one symbol's series from its valid specs in application order.
+    """Segments of one group of overlapping specs, applied in order.
 
     ``rows`` carry the geometry plus ``p_s`` and ``p_tail``: the original prices at
-    the start and tail rows.
+    the start and tail rows. The segments join up from the group's first row to its last. One
+    more, open at its end, stands for all rows after the group; its ``factor`` is what the group does to them.
     """
     done: list[dict] = []
 
@@ -344,17 +351,11 @@ def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
             sp["f"] = level / a if a != 0 else 1.0
         done.append(sp)
 
-    if not done:
-        return []
-    n = done[0]["n"]
-    cuts = {0, n}
-    for sp in done:
-        for k in ("shape_lo", "shape_hi", "vol_lo", "vol_hi", "tail_row"):
-            if sp[k] is not None:
-                cuts.add(min(max(sp[k], 0), n))
-    cuts = sorted(cuts)
+    cuts = {sp[k] for sp in done for k in ("shape_lo", "shape_hi", "vol_lo", "vol_hi", "tail_row") if sp[k] is not None}
+    cuts |= {sp["tail_row"] + 1 for sp in done if sp["tail_row"] is not None}
+    cuts = sorted(c for c in cuts if c <= done[0]["n"])
     out = []
-    for lo, hi in zip(cuts[:-1], cuts[1:]):
+    for lo, hi in zip(cuts, [*cuts[1:], None]):
         cover = None
         for pos in range(len(done) - 1, -1, -1):
             sp = done[pos]
@@ -369,10 +370,9 @@ def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
         for sp in done:
             if sp["vol_lo"] <= lo < sp["vol_hi"]:
                 vmult *= float(sp["vmult"])
-        if cover is None and carry == 1.0 and vmult == 1.0:
-            continue
         seg = {"symbol": done[0]["symbol"], "lo": lo, "hi": hi, "carry": carry, "vmult": vmult,
-               "family": None, "s": None, "d1": None, "r": None, "c1": None, "c2": None, "c3": None}
+               "family": None, "s": None, "d1": None, "r": None, "c1": None, "c2": None, "c3": None,
+               "group": done[0]["group"], "factor": carry if hi is None else 1.0}
         if cover is not None:
             sp = done[cover]
             seg.update(family=sp["family"], s=sp["s"], d1=sp["d1"], r=sp["shape_hi"],
@@ -381,11 +381,23 @@ def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
     return out
 
 
-def _fold_group(pdf: pd.DataFrame, custom: dict | None = None) -> pd.DataFrame:
-    segs = fold_specs(pdf.to_dict("records"), custom)
+def _fold_groups(pdf: pd.DataFrame, custom: dict | None = None) -> pd.DataFrame:
+    groups: dict[tuple, list[dict]] = {}
+    for row in pdf.to_dict("records"):
+        groups.setdefault((row["symbol"], row["group"]), []).append(row)
+    segs = [seg for rows in groups.values() for seg in fold_specs(rows, custom)]
     return pd.DataFrame(segs, columns=[f.name for f in SEGMENT_SCHEMA.fields])
 
 
+def with_groups(geo: DataFrame) -> DataFrame:
+    """Number the specs of each series by ``group``: specs whose rows, tail row included, overlap share one."""
+    reach = F.greatest(F.col("shape_hi") - 1, F.col("vol_hi") - 1, F.coalesce("tail_row", F.col("s")))
+    along = Window.partitionBy("symbol").orderBy("s", "spec_id")
+    before = F.max(reach).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    opened = geo.withColumn("_new", F.when(F.col("s") <= before, 0).otherwise(1))
+    return opened.withColumn("group", F.sum("_new").over(along).cast("long")).drop("_new")
+
+
 def _point_prices(series: DataFrame, geo: DataFrame) -> DataFrame:
     """Original prices at each spec's start and tail rows (a few rows per spec)."""
     pts = (
@@ -405,13 +417,21 @@ def segments(series: DataFrame, geo: DataFrame, custom=()) -> DataFrame:
     prices = _point_prices(series, geo)
     at_s = prices.select("symbol", F.col("idx").alias("s"), F.col("price").alias("p_s"))
     at_t = prices.select("symbol", F.col("idx").alias("tail_row"), F.col("price").alias("p_tail"))
-    fold_in = geo.join(at_s, ["symbol", "s"], "left").join(at_t, ["symbol", "tail_row"], "left")
+    fold_in = with_groups(geo).join(at_s, ["symbol", "s"], "left").join(at_t, ["symbol", "tail_row"], "left")
     by_name = {c.name: c for c in custom}
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fold_group(pdf, by_name)
-
-    return fold_in.select(*FOLD_INPUT).groupBy("symbol").applyInPandas(fold, SEGMENT_SCHEMA)
+        return _fold_groups(pdf, by_name)
+
+    lengths = geo.groupBy("symbol").agg(F.max("n").alias("_n"))
+    folds = F.floor(F.col("group") / GROUPS_PER_FOLD).alias("_fold")
+    local = fold_in.select(*FOLD_INPUT).groupBy("symbol", folds).applyInPandas(fold, SEGMENT_SCHEMA)
+    along = Window.partitionBy("symbol").orderBy("group", F.col("hi").isNull(), "lo")
+    earlier = F.coalesce(F.product("factor").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    carried = local.withColumn("carry", F.col("carry") * earlier).withColumn("_next", F.lead("lo").over(along))
+    ended = carried.join(lengths, "symbol").withColumn("hi", F.coalesce("hi", "_next", "_n"))
+    changes = F.col("family").isNotNull() | (F.col("carry") != 1) | (F.col("vmult") != 1)
+    return ended.where(changes & (F.col("lo") < F.col("hi"))).drop("group", "factor", "_next", "_n")
 
 
 def apply_segments(series: DataFrame, segs: DataFrame, bucket: int = SEGMENT_BUCKET) -> DataFrame:
