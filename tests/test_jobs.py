@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.oracle import compare_rows
@@ -122,3 +123,55 @@ def test_validation_job(spark, sf001):
     assert spark.read.parquet(paths["frame_rejects"]).count() == Q.frame_rejects(spark, sf001).count()
     assert spark.read.parquet(paths["decode_quarantine"]).count() == Q.decode_quarantine(spark, sf001).count()
     assert spark.read.parquet(paths["rejected_specs"]).count() == Q.anomaly_spec_validation(spark, sf001).count()
+
+
+def test_files_are_replayed_line_by_line(spark, tmp_path):
+    """Several files per symbol, read in blocks shorter than a file; positions need not start at 0."""
+    lines = {"A": [7, 8, 9, 12, *range(100, 160)], "B": [3], "long name": list(range(90))}
+    for symbol, positions in lines.items():
+        (tmp_path / "csv" / f"symbol={symbol}").mkdir(parents=True)
+        for k in range(0, len(positions), 40):
+            rows = [f"{i},{i / 8},{'' if i % 5 == 0 else i}" for i in positions[k : k + 40]]
+            (tmp_path / "csv" / f"symbol={symbol}" / f"part-{k:05d}.csv").write_text("\n".join([",Price,Volume", *rows, ""]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150b")
+    try:
+        got = JB.csv_replay_job(spark, f"{tmp_path}/csv", f"{tmp_path}/topic").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for symbol, positions in lines.items():
+        mine = sorted((r for r in got if r.symbol == symbol), key=lambda r: r.line_no)
+        values = [json.loads(r.value) for r in mine]
+        assert [r.line_no for r in mine] == list(range(len(positions)))
+        assert [v[""] for v in values] == [str(i) for i in positions]
+        assert [v["Volume"] for v in values] == ["" if i % 5 == 0 else str(i) for i in positions]
+        assert values[-1]["timestamp"] == f"2026-06-01T00:{(len(positions) - 1) // 60:02d}:{(len(positions) - 1) % 60:02d}"
+        assert len({r.partition for r in mine}) == 1 and [r.offset for r in mine] == sorted(r.offset for r in mine)
+    topic = spark.read.parquet(f"{tmp_path}/topic")
+    for r in topic.groupBy("partition").agg(F.sort_array(F.collect_list("offset")).alias("o")).collect():
+        assert r.o == list(range(len(r.o)))
+
+
+def test_changed_series_are_replayed_from_their_files(spark, sf001):
+    got = Q.csv_file_replay(spark, sf001)
+    want = Q.injected_replay(spark, sf001)
+    number = F.row_number().over(Window.partitionBy("symbol").orderBy("idx")) - 1
+    want = want.select("symbol", number.cast("long").alias("line_no"), "key", F.from_json(F.col("value").cast("string"), "map<string,string>").alias("v"))
+    pairs = got.select("symbol", "line_no", F.from_json(F.col("value").cast("string"), "map<string,string>").alias("w")).join(want, ["symbol", "line_no"])
+    assert pairs.where("w[''] = v[''] AND w.Price = v.Price AND w.Volume = v.Volume AND w.ticker = v.ticker").count() == want.count() == got.count()
+
+
+def test_random_labelling_job_and_query_agree(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/random"
+    series, labels = JB.random_injection_job(spark, load(spark, sf0001, "series_points"), load(spark, sf0001, "placement_requests"), out)
+    labels = spark.read.parquet(labels)
+    compare_rows(labels.collect(), Q.random_injection(spark, sf0001).collect(), labels.columns, ["symbol", "spec_id"])
+    assert spark.read.parquet(series).count() == Q._series(spark, sf0001).count()
+
+
+def test_upsert_without_new_records_changes_nothing(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    records = load(spark, sf0001, "tick_records")
+    JB.write_bar_table(B.record_time_bars(records, 15), f"{root}/bars")
+    before = JB.read_bar_table(spark, f"{root}/bars").collect()
+    after = JB.upsert_bars(spark, f"{root}/bars", records.limit(0), records, f"{root}/staging")
+    compare_rows(after.collect(), before, after.columns, ["symbol", "window"])

@@ -16,8 +16,8 @@ from ..operators import placement as PL
 from ..operators import replay as R
 from ..operators import series as S
 from ..operators import watchlist as WL
-from ..schemas import BAR_COLUMNS, LABEL_COLUMNS
-from ..sources.csv import write_series_csv
+from ..schemas import BAR_COLUMNS, LABEL_COLUMNS, RECORD
+from ..sources.csv import read_series_lines, write_series_csv
 from ..sources.watchfile import read_watch_file
 from ..sources.topic import SEQ_BITS, to_record_layout, write_records
 from ..streaming.jobs import read_frames
@@ -52,17 +52,9 @@ def targeted_injection_job(spark: SparkSession, series: DataFrame, specs: DataFr
 def random_injection_job(spark: SparkSession, series: DataFrame, requests: DataFrame, out: str) -> tuple[str, str]:
     """Seeded random placement: writes ``out/series`` and ``out/labels`` (sorted by start)."""
     base = S.distinct_series(series)
-    lengths = S.series_length(base)
-    specs = PL.placed_specs(base, requests, lengths)
-    geo = AN.geometry(AN.validate(specs, lengths).where(F.col("reason").isNull()))
+    geo = PL.placed_geometry(base, requests)
     AN.inject(base, geo, distinct=False).write.mode("overwrite").parquet(f"{out}/series")
-    (
-        AN.labels(geo)
-        .repartition(1)
-        .sortWithinPartitions("symbol", "start_idx", "spec_id")
-        .write.mode("overwrite")
-        .parquet(f"{out}/labels")
-    )
+    AN.labels(geo).orderBy("symbol", "start_idx", "spec_id").write.mode("overwrite").parquet(f"{out}/labels")
     return f"{out}/series", f"{out}/labels"
 
 
@@ -165,7 +157,7 @@ def upsert_bars(
     partition overwrite), through ``staging`` because a table cannot be
     overwritten while it is read. The touched bars are recomputed from the records
     of their time range in ``record_store`` and ``new_records``, so running the same
-    merge twice changes nothing.
+    merge twice changes nothing. Without new records the table stays as it is.
     """
     w_us = width_seconds * MICROS_PER_SECOND
     new = D.decode_ticks(D.distinct_records(new_records))
@@ -175,6 +167,8 @@ def upsert_bars(
     lo, hi, days = touched.agg(
         F.min("_ws"), F.max("_ws") + F.make_dt_interval(secs=F.lit(width_seconds)), F.collect_set(_day_of("_ws"))
     ).first()
+    if lo is None:
+        return read_bar_table(spark, table)
     in_range = (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))
     everything = D.distinct_records(record_store.where(in_range).unionByName(new_records.where(in_range)))
     ticks = D.decode_ticks(everything).withColumn(
@@ -204,6 +198,17 @@ def replay_job(series: DataFrame, target: str, fmt: str = "parquet", topic: str
     write_records(series_to_replay(series, topic, start=start, delay_seconds=delay_seconds), target, topic, fmt)
 
 
+def csv_replay_job(spark: SparkSession, csv_folder: str, target: str, fmt: str = "parquet", topic: str = "series-replay") -> DataFrame:
+    """Replay written series files line by line to the replay topic (or a folder in its layout).
+
+    Returns the records with the symbol and line that each came from.
+    """
+    records = R.line_records(read_series_lines(spark, csv_folder))
+    layout = records.withColumns({"topic": F.lit(topic), "timestampType": F.lit(0)}).select(*RECORD.fieldNames())
+    write_records(layout, target, topic, fmt)
+    return records.drop("timestamp")
+
+
 def injected_ticks_job(spark: SparkSession, series: DataFrame, specs: DataFrame, target: str,
                        fmt: str = "parquet", topic: str = "trades") -> DataFrame:
     """Inject the specs and write the changed series as trade ticks one second apart.

@@ -17,6 +17,7 @@ from ..operators import decode as D
 from ..operators import detect as DT
 from ..operators import frames as FR
 from ..operators import overlay as OV
+from ..operators import peers as PE
 from ..operators import placement as PL
 from ..operators import replay as R
 from ..operators import series as S
@@ -24,6 +25,7 @@ from ..operators import stats as ST
 from ..operators import watchlist as WL
 from ..schemas import BAR_COLUMNS, SERIES_COLUMNS, TICK_COLUMNS
 from ..session import run_folder
+from . import jobs as J
 from . import models as M
 from ..sources.csv import read_series_csv, write_series_csv
 from ..sources.tables import load
@@ -150,6 +152,11 @@ def top_symbols_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.top_symbols_daily(_ticks(spark, tables_dir), 10)
 
 
+def symbol_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, the five symbols whose hourly returns move most closely with it."""
+    return PE.symbol_peers(_ticks(spark, tables_dir))
+
+
 # --- watchlist ----------------------------------------------------------------------------
 
 
@@ -362,7 +369,7 @@ def inject_fat_finger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def targeted_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The changed series and label table of applying every valid spec in order."""
     series = _raw_series(spark, tables_dir)
-    geo = AN.valid_geometry(series, _specs(spark, tables_dir))
+    geo = AN.valid_geometry(series, _specs(spark, tables_dir)).checkpoint()
     return AN.inject(series, geo), AN.labels(geo)
 
 
@@ -371,18 +378,9 @@ def targeted_injection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return targeted_run(spark, tables_dir)[0]
 
 
-def random_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The changed series and labels of seeded random placement per request."""
-    series = _series(spark, tables_dir)
-    lengths = S.series_length(series)
-    specs = PL.placed_specs(series, load(spark, tables_dir, "placement_requests"), lengths)
-    geo = AN.geometry(AN.validate(specs, lengths).where(F.col("reason").isNull()))
-    return AN.inject(series, geo, distinct=False), AN.labels(geo)
-
-
 def random_injection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labels of the randomly placed anomalies."""
-    return random_run(spark, tables_dir)[1]
+    """Labels of the randomly placed anomalies; ``plans.jobs.random_injection_job`` also writes the changed series."""
+    return AN.labels(PL.placed_geometry(_series(spark, tables_dir), load(spark, tables_dir, "placement_requests")))
 
 
 def label_tick_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,6 +409,13 @@ def injected_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.series_records(targeted_injection(spark, tables_dir))
 
 
+def csv_file_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changed series written as CSV files, which are then replayed line by line to the replay topic."""
+    root = run_folder(spark, "csv-replay")
+    write_series_csv(targeted_injection(spark, tables_dir), f"{root}/csv")
+    return J.csv_replay_job(spark, f"{root}/csv", f"{root}/topic")
+
+
 # --- detectors ----------------------------------------------------------------------------
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.positional import dense_positions
+
 CSV_TEXT_SCHEMA = "_c0 string, Price string, Volume string, symbol string"
 
 
@@ -42,6 +44,21 @@ def read_series_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_series_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of series CSV folders as text, with ``line_no``: their number within the symbol, from 0.
+
+    A symbol's files follow each other by name and are read top to bottom. Spark reads long
+    files in blocks; each block is numbered on its own and moved on by the lines of the blocks before it.
+    """
+    lines = (
+        spark.read.schema(CSV_TEXT_SCHEMA).option("header", "true").csv(path)
+        .select("symbol", "_c0", "Price", "Volume", F.col("_metadata.file_name").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row"))
+    )
+    block = F.struct("_file", "_start")
+    return dense_positions(lines, ["symbol"], [F.col("_row")], block, "line_no").drop("_file", "_start", "_row")
+
+
 def stream_series_csv(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
     """Headed series CSV files arriving in ``folder`` as a stream of all-text rows.
 
