@@ -92,8 +92,9 @@ class CustomKind:
 
 # Width of the position buckets used to range-join segments to series rows.
 SEGMENT_BUCKET = 1 << 14
-# Neighbouring groups of overlapping specs that are folded in one call.
-GROUPS_PER_FOLD = 256
+# About as many specs are folded in one call; neighbouring groups of a series stay together.
+SPECS_PER_FOLD = 4096
+GROUPS_TOGETHER = 256
 
 
 def _per_kind(kind: Column, values: dict, default=None) -> Column:
@@ -424,8 +425,9 @@ def segments(series: DataFrame, geo: DataFrame, custom=()) -> DataFrame:
         return _fold_groups(pdf, by_name)
 
     lengths = geo.groupBy("symbol").agg(F.max("n").alias("_n"))
-    folds = F.floor(F.col("group") / GROUPS_PER_FOLD).alias("_fold")
-    local = fold_in.select(*FOLD_INPUT).groupBy("symbol", folds).applyInPandas(fold, SEGMENT_SCHEMA)
+    folds = geo.count() // SPECS_PER_FOLD + 1
+    fold_of = F.pmod(F.xxhash64("symbol", F.floor(F.col("group") / GROUPS_TOGETHER)), F.lit(folds)).alias("_fold")
+    local = fold_in.select(*FOLD_INPUT).groupBy(fold_of).applyInPandas(fold, SEGMENT_SCHEMA)
     along = Window.partitionBy("symbol").orderBy("group", F.col("hi").isNull(), "lo")
     earlier = F.coalesce(F.product("factor").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
     carried = local.withColumn("carry", F.col("carry") * earlier).withColumn("_next", F.lead("lo").over(along))

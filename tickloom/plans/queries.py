@@ -26,6 +26,7 @@ from ..operators import watchlist as WL
 from ..schemas import BAR_COLUMNS, SERIES_COLUMNS, TICK_COLUMNS
 from ..session import run_folder
 from . import jobs as J
+from . import kinds as K
 from . import models as M
 from ..sources.csv import read_series_csv, write_series_csv
 from ..sources.tables import load
@@ -447,3 +448,9 @@ def anomaly_detector_training(spark: SparkSession, tables_dir: str) -> DataFrame
         run_folder(spark, "detector"),
     )
     return spark.read.parquet(run.scores)
+
+
+def anomaly_kind_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kind of anomaly in every held-out block of the series, named by a classifier trained on the other blocks."""
+    run = K.classify_kinds(spark, _series(spark, tables_dir), run_folder(spark, "anomaly-kinds"))
+    return spark.read.parquet(run.predictions)
