@@ -36,3 +36,11 @@ def test_injection_joins_on_buckets(spark, sf0001):
 def test_frames_are_parsed_once(spark, sf0001):
     plan = Q.frames_to_records(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parsejson") == 1
+
+
+@pytest.mark.parametrize("name", ["batch_time_bars", "trade_time_bars"])
+def test_bars_need_one_exchange_of_decoded_ticks(spark, sf0001, name):
+    plan = _plan(getattr(Q, name)(spark, sf0001))
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and "value" not in exchanges[0]
+    assert "value#" not in plan[: plan.index("Exchange ")]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_SECOND, epoch_micros, floor_to, utc_date, window_struct
-from .decode import decode_ticks, distinct_records
+from .decode import RECORD_ID, decode_ticks
 
 RECORD_ORDER = ("timestamp", "partition", "offset")
 
@@ -51,10 +51,23 @@ def time_bars(
     )
 
 
+def _distinct_time_bars(ticks: DataFrame, time_col: str, width_seconds: int, order: Sequence[str]) -> DataFrame:
+    """Bars of ticks that may hold re-read copies of records, with one exchange of decoded ticks.
+
+    Copies share symbol and time, so the exchange by symbol and window that the bars need also brings
+    copies together.
+    """
+    start = F.floor(epoch_micros(time_col) / F.lit(width_seconds * MICROS_PER_SECOND)).alias("_w")
+    columns = dict.fromkeys(["price", "volume", *order, "topic", "partition", "offset"])
+    dealt = ticks.where(F.col(time_col).isNotNull()).select("symbol", start, *columns).repartition("symbol", "_w")
+    bars = dealt.dropDuplicates(["symbol", "_w", *RECORD_ID]).groupBy("symbol", "_w").agg(*_ohlcv("price", order_key(order)))
+    window = window_struct(F.timestamp_micros(F.col("_w") * F.lit(width_seconds * MICROS_PER_SECOND)), width_seconds)
+    return bars.select("symbol", window.alias("window"), "open", "high", "low", "close", "volume")
+
+
 def record_time_bars(records: DataFrame, width_seconds: int = 15) -> DataFrame:
     """Bars of distinct trade records cut on record time, ordered by time, partition, offset."""
-    ticks = decode_ticks(distinct_records(records))
-    return time_bars(ticks, "timestamp", width_seconds)
+    return _distinct_time_bars(decode_ticks(records, keep=("topic",)), "timestamp", width_seconds, RECORD_ORDER)
 
 
 def trade_time_ticks(ticks: DataFrame) -> DataFrame:
@@ -69,10 +82,8 @@ def trade_time_ticks(ticks: DataFrame) -> DataFrame:
 
 def trade_time_bars(records: DataFrame, width_seconds: int = 15) -> DataFrame:
     """Bars cut on exchange trade time, ordered by trade time, partition, offset."""
-    ticks = trade_time_ticks(decode_ticks(distinct_records(records)))
-    return time_bars(
-        ticks, "trade_time", width_seconds, order=("unix_timestamp", "partition", "offset")
-    )
+    ticks = trade_time_ticks(decode_ticks(records, keep=("topic",)))
+    return _distinct_time_bars(ticks, "trade_time", width_seconds, ("unix_timestamp", "partition", "offset"))
 
 
 def roll_up(bars: DataFrame, width_seconds: int) -> DataFrame:
