@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickloom.operators import anomalies as AN
 
@@ -63,3 +64,27 @@ def test_golden(spark, series, case):
 def test_rejected(spark, series, bad):
     checked = AN.checked_specs(series, spark.createDataFrame([bad], SPEC_COLS))
     assert [r.reason for r in AN.invalid_specs(checked).collect()] == ["bad_start"]
+
+
+def test_custom_shapes_follow_the_callers_expressions(spark):
+    """A curved shape, alone and where built-in anomalies start or end inside it."""
+    arch = AN.CustomKind(
+        "arch", "arch", shape=lambda j, length, m, q: 1 + m * j * (length - 1 - j), tail=lambda length, m, q: 1 + q,
+        volume=lambda length, m, q: length * m, duration=5, magnitude=0.5, recovery=1.0,
+    )
+    echo = AN.CustomKind("echo", "echo", shape=lambda j, length, m, q: F.pow(F.lit(2.0), j), duration=3)
+    flat = [("G", i, 0, 8.0, 10.0) for i in range(12)]
+    rows = spark.createDataFrame(flat, "symbol string, idx long, day long, price double, volume double")
+
+    def injected(*specs):
+        geo = AN.valid_geometry(rows, spark.createDataFrame(list(specs), SPEC_COLS), custom=(arch, echo))
+        out = AN.inject(rows, geo, custom=(arch, echo)).orderBy("idx").collect()
+        return [r.price for r in out], [r.volume for r in out]
+
+    assert injected(spec(1, "arch", 2)) == ([8, 8, 8, 20, 24, 20, 8, 16, 16, 16, 16, 16], [10, 10] + [25] * 5 + [10] * 5)
+    assert injected(spec(1, "echo", 10))[0] == [8] * 10 + [8, 16]
+    # The halt starts on the arch's second row and the gap on its last one.
+    prices, _ = injected(spec(1, "arch", 2), spec(2, "liquidity_halt", 3, duration=2), spec(3, "gap", 6, magnitude=1.0))
+    assert prices == [8, 8, 8, 20, 20, 20, 16, 32, 32, 32, 32, 32]
+    prices, _ = injected(spec(1, "gap", 3, magnitude=1.0), spec(2, "arch", 2), spec(3, "echo", 4))
+    assert prices == [8, 8, 8, 20, 24, 48, 96, 16, 16, 16, 16, 16]

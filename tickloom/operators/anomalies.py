@@ -23,7 +23,7 @@ How it runs:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -64,30 +64,26 @@ FIRST_LEG_MUST_FIT = ("momentum_ignition", "flash_crash", "flash_spike")
 
 @dataclass(frozen=True)
 class CustomKind:
-    """A caller-supplied anomaly transform, run by the same engine as the built-in kinds.
-
-    Span builders take Columns ``(s, d, n)`` and return Columns: ``shape_end``
-    (rows ``[s, shape_end)`` take the shape), ``volume_end`` (volume is multiplied
-    by ``vol_mult`` on ``[s, volume_end)``), ``tail`` (the row from which later
-    prices are rescaled, or None for no tail), ``label_end`` and ``first_leg``
-    (``d1`` of a two-leg ramp). ``levels(b, m, q, s)`` returns the shape constants
-    ``(c1, c2, c3)`` of ``family`` and the tail level, given the base price ``b``.
+    """A caller-supplied anomaly, run by the same engine as the built-in kinds.
+
+    It covers ``duration`` rows from its start, or fewer at the end of a series. The caller
+    gives Column expressions, with ``length`` the number of rows covered, ``m`` the magnitude and ``q`` the recovery:
+
+    - ``shape(j, length, m, q)``: price of the row ``j`` rows after the start, as a multiple of the price at the start;
+    - ``tail(length, m, q)``: level at which the series goes on, as such a multiple; None lets the old path resume;
+    - ``volume(length, m, q)``: what volumes are multiplied by; None leaves them.
     """
 
     name: str
     label: str
-    family: str | None
-    levels: object
-    shape_end: object
-    volume_end: object
-    label_end: object
-    tail: object = None
-    first_leg: object = None
-    duration: int | None = None
+    shape: Callable[[Column, Column, Column, Column], Column]
+    tail: Callable[[Column, Column, Column], Column] | None = None
+    volume: Callable[[Column, Column, Column], Column] | None = None
+    duration: int = 10
     magnitude: float | None = None
     recovery: float | None = None
     vol_mult: float = 1.0
-    vol_from_spec: bool = True
+    vol_from_spec: bool = False
 
 
 # Width of the position buckets used to range-join segments to series rows.
@@ -193,14 +189,14 @@ def geometry(valid: DataFrame, custom=()) -> DataFrame:
             "flash_crash": crash_end,
             "flash_spike": crash_end,
             "fat_finger": s + 1,
-            **{c.name: c.shape_end(s, d, n) for c in custom},
+            **{c.name: F.least(s + d, n) for c in custom},
         },
     )
     g = g.withColumn("shape_lo", s).withColumn("shape_hi", shape_hi)
     hi = F.col("shape_hi")
     vol_hi = _per_kind(
         kind,
-        {"gap": s + 1, "momentum_ignition": s + d, **{c.name: c.volume_end(s, d, n) for c in custom}},
+        {"gap": s + 1, "momentum_ignition": s + d},
         default=hi,
     )
     tail = _per_kind(
@@ -209,13 +205,13 @@ def geometry(valid: DataFrame, custom=()) -> DataFrame:
             "gap": s,
             "liquidity_halt": F.lit(None).cast("long"),
             "fat_finger": s + 1,
-            **{c.name: (c.tail(s, d, n) if c.tail else F.lit(None).cast("long")) for c in custom},
+            **{c.name: F.lit(None).cast("long") for c in custom if c.tail is None},
         },
         default=hi,
     )
     label_end = _per_kind(
         kind,
-        {"gap": s + 1, "liquidity_halt": s + d, **{c.name: c.label_end(s, d, n) for c in custom}},
+        {"gap": s + 1, "liquidity_halt": s + d},
         default=hi,
     )
     family = _per_kind(
@@ -225,7 +221,7 @@ def geometry(valid: DataFrame, custom=()) -> DataFrame:
             "liquidity_halt": "flat",
             "fat_finger": "flat",
             "spoofing_oscillation": "alternate",
-            **{c.name: F.lit(c.family).cast("string") for c in custom},
+            **{c.name: c.name for c in custom},
         },
         default=F.lit("ramp2"),
     )
@@ -233,11 +229,15 @@ def geometry(valid: DataFrame, custom=()) -> DataFrame:
         kind,
         {
             "closing_imbalance": e - s, "momentum_ignition": d, "flash_crash": d, "flash_spike": d,
-            **{c.name: (c.first_leg(s, d, n) if c.first_leg else F.lit(None).cast("long")) for c in custom},
         },
     )
+    given = (hi - s, F.col("m"), F.col("q"))
+    tail_mult = _per_kind(kind, {"": F.lit(None), **{c.name: c.tail(*given) for c in custom if c.tail}})
+    volumes = _per_kind(kind, {c.name: c.volume(*given) for c in custom if c.volume} or {"": F.lit(None)}, F.col("vmult"))
     return (
-        g.withColumn("vol_lo", s)
+        g.withColumn("tail_mult", tail_mult.cast("double"))
+        .withColumn("vmult", volumes.cast("double"))
+        .withColumn("vol_lo", s)
         .withColumn("vol_hi", vol_hi)
         .withColumn("tail_row", F.when(tail < n, tail))
         .withColumn("d1", d1.cast("long"))
@@ -258,7 +258,7 @@ def labels(geo: DataFrame) -> DataFrame:
 
 FOLD_INPUT = [
     "symbol", "spec_id", "kind", "n", "s", "d", "m", "q", "vmult", "shape_lo", "shape_hi",
-    "vol_lo", "vol_hi", "tail_row", "d1", "family", "p_s", "p_tail", "group",
+    "vol_lo", "vol_hi", "tail_row", "d1", "family", "p_s", "p_tail", "group", "tail_mult", "seen",
 ]
 
 SEGMENT_SCHEMA = T.StructType(
@@ -281,10 +281,8 @@ SEGMENT_SCHEMA = T.StructType(
 )
 
 
-def _levels(kind: str, b: float, m: float, q: float, s: int, custom: dict | None = None):
-    """Shape constants (c1, c2, c3) and tail level for base price ``b``."""
-    if custom and kind in custom:
-        return custom[kind].levels(b, m, q, s)
+def _levels(kind: str, b: float, m: float, q: float, s: int):
+    """Shape constants (c1, c2, c3) and tail level of a built-in kind for base price ``b``."""
     if kind == "gap":
         return (None, None, None), b * (1 + m)
     if kind == "liquidity_halt":
@@ -315,7 +313,7 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else v
 
 
-def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
+def fold_specs(rows: list[dict]) -> list[dict]:
     """Segments of one group of overlapping specs, applied in order.
 
     ``rows`` carry the geometry plus ``p_s`` and ``p_tail``: the original prices at
@@ -330,7 +328,10 @@ def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
         for pos in range(len(done) - 1, -1, -1):
             sp = done[pos]
             if sp["family"] is not None and sp["shape_lo"] <= x < sp["shape_hi"]:
-                val = shape_value_py(sp["family"], x, sp["s"], sp["d1"], sp["shape_hi"], *sp["c"])
+                if sp["kind"] in KINDS:
+                    val = shape_value_py(sp["family"], x, sp["s"], sp["d1"], sp["shape_hi"], *sp["c"])
+                else:
+                    val = sp["c"][0] * sp["seen"][x]
                 start = pos + 1
                 break
         for sp in done[start:]:
@@ -344,8 +345,11 @@ def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
             if sp[k] is not None:
                 sp[k] = int(sp[k])
         b = price_before(sp["s"], float(row["p_s"]))
-        c, level = _levels(sp["kind"], b, sp["m"] or 0.0, sp["q"] or 0.0, sp["s"], custom)
-        sp["c"] = c
+        if sp["kind"] in KINDS:
+            sp["c"], level = _levels(sp["kind"], b, sp["m"] or 0.0, sp["q"] or 0.0, sp["s"])
+        else:
+            sp["c"], level = (b, sp["m"], sp["q"]), b * (sp["tail_mult"] or 0.0)
+            sp["seen"] = dict(sp["seen"] if sp["seen"] is not None else ())
         sp["f"] = 1.0
         if sp["tail_row"] is not None:
             a = price_before(sp["tail_row"], float(row["p_tail"]))
@@ -382,11 +386,11 @@ def fold_specs(rows: list[dict], custom: dict | None = None) -> list[dict]:
     return out
 
 
-def _fold_groups(pdf: pd.DataFrame, custom: dict | None = None) -> pd.DataFrame:
+def _fold_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     groups: dict[tuple, list[dict]] = {}
     for row in pdf.to_dict("records"):
         groups.setdefault((row["symbol"], row["group"]), []).append(row)
-    segs = [seg for rows in groups.values() for seg in fold_specs(rows, custom)]
+    segs = [seg for rows in groups.values() for seg in fold_specs(rows)]
     return pd.DataFrame(segs, columns=[f.name for f in SEGMENT_SCHEMA.fields])
 
 
@@ -413,21 +417,38 @@ def _point_prices(series: DataFrame, geo: DataFrame) -> DataFrame:
     )
 
 
+def _custom_shape(c: CustomKind, x: Column, s: Column, r: Column, m: Column, q: Column) -> Column:
+    return c.shape(x - s, r - s, m, q).cast("double")
+
+
+def _seen_shapes(grouped: DataFrame, custom: tuple[CustomKind, ...]) -> DataFrame:
+    """Per custom spec, its shape at the rows where specs of its group start or end, which is where the fold reads prices."""
+    own = [c.name for c in custom]
+    points = grouped.select(
+        F.col("symbol").alias("_symbol"), F.col("group").alias("_group"), F.explode(F.array_compact(F.array("s", "tail_row"))).alias("x")
+    ).distinct()
+    here = (F.col("symbol") == F.col("_symbol")) & (F.col("group") == F.col("_group"))
+    inside = (F.col("shape_lo") <= F.col("x")) & (F.col("x") < F.col("shape_hi"))
+    value = _per_kind(F.col("kind"), {c.name: _custom_shape(c, F.col("x"), F.col("s"), F.col("shape_hi"), F.col("m"), F.col("q")) for c in custom})
+    seen = grouped.where(F.col("kind").isin(own)).join(points, here & inside)
+    return seen.groupBy("symbol", "spec_id").agg(F.map_from_entries(F.collect_list(F.struct("x", value.alias("value")))).alias("seen"))
+
+
 def segments(series: DataFrame, geo: DataFrame, custom=()) -> DataFrame:
     """Elementary segments of every series with at least one valid spec."""
     prices = _point_prices(series, geo)
     at_s = prices.select("symbol", F.col("idx").alias("s"), F.col("price").alias("p_s"))
     at_t = prices.select("symbol", F.col("idx").alias("tail_row"), F.col("price").alias("p_tail"))
-    fold_in = with_groups(geo).join(at_s, ["symbol", "s"], "left").join(at_t, ["symbol", "tail_row"], "left")
-    by_name = {c.name: c for c in custom}
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fold_groups(pdf, by_name)
-
+    grouped = with_groups(geo)
+    if custom:
+        grouped = grouped.join(_seen_shapes(grouped, custom), ["symbol", "spec_id"], "left")
+    else:
+        grouped = grouped.withColumn("seen", F.lit(None).cast("map<long,double>"))
+    fold_in = grouped.join(at_s, ["symbol", "s"], "left").join(at_t, ["symbol", "tail_row"], "left")
     lengths = geo.groupBy("symbol").agg(F.max("n").alias("_n"))
     folds = geo.count() // SPECS_PER_FOLD + 1
     fold_of = F.pmod(F.xxhash64("symbol", F.floor(F.col("group") / GROUPS_TOGETHER)), F.lit(folds)).alias("_fold")
-    local = fold_in.select(*FOLD_INPUT).groupBy(fold_of).applyInPandas(fold, SEGMENT_SCHEMA)
+    local = fold_in.select(*FOLD_INPUT).groupBy(fold_of).applyInPandas(_fold_groups, SEGMENT_SCHEMA)
     along = Window.partitionBy("symbol").orderBy("group", F.col("hi").isNull(), "lo")
     earlier = F.coalesce(F.product("factor").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
     carried = local.withColumn("carry", F.col("carry") * earlier).withColumn("_next", F.lead("lo").over(along))
@@ -436,7 +457,7 @@ def segments(series: DataFrame, geo: DataFrame, custom=()) -> DataFrame:
     return ended.where(changes & (F.col("lo") < F.col("hi"))).drop("group", "factor", "_next", "_n")
 
 
-def apply_segments(series: DataFrame, segs: DataFrame, bucket: int = SEGMENT_BUCKET) -> DataFrame:
+def apply_segments(series: DataFrame, segs: DataFrame, bucket: int = SEGMENT_BUCKET, custom=()) -> DataFrame:
     """Apply segments to every row with one range join on (symbol, position bucket)."""
     seg_b = segs.withColumn(
         "_b",
@@ -453,6 +474,9 @@ def apply_segments(series: DataFrame, segs: DataFrame, bucket: int = SEGMENT_BUC
     x = rows["idx"]
     shaped = shape_value_col(seg_b["family"], x, seg_b["s"], seg_b["d1"], seg_b["r"],
                              seg_b["c1"], seg_b["c2"], seg_b["c3"])
+    for c in custom:
+        own = seg_b["c1"] * _custom_shape(c, x, seg_b["s"], seg_b["r"], seg_b["c2"], seg_b["c3"])
+        shaped = F.when(seg_b["family"] == c.name, own).otherwise(shaped)
     carry = F.coalesce(seg_b["carry"], F.lit(1.0))
     price = F.when(seg_b["family"].isNull(), rows["price"] * carry).otherwise(shaped * carry)
     volume = rows["volume"] * F.coalesce(seg_b["vmult"], F.lit(1.0))
@@ -495,4 +519,4 @@ def inject(series: DataFrame, geo: DataFrame, distinct: bool = True, custom=())
     geo = geo.checkpoint(eager=True)
     segs = segments(series, geo, custom).checkpoint(eager=True)
     base = series.dropDuplicates(["symbol", "idx"]) if distinct else series
-    return apply_segments(base.select(*SERIES_COLUMNS), segs)
+    return apply_segments(base.select(*SERIES_COLUMNS), segs, custom=custom)
