@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.positional import DEFAULT_CHUNK, dense_positions, previous_row, running_sum
-from ..functions.time import floor_to, utc_date
+from ..functions.positional import DEFAULT_CHUNK, previous_row, running_sum
+from ..functions.time import utc_date
 
 ROWS_PER_DAY = 23_400  # 390 minutes of 60 rows
 
@@ -21,35 +21,29 @@ def series_length(series: DataFrame) -> DataFrame:
     return series.groupBy("symbol").agg((F.max("idx") + 1).cast("long").alias("n"))
 
 
-def series_index(ticks: DataFrame, chunk_seconds: int = 300) -> DataFrame:
+def series_index(ticks: DataFrame) -> DataFrame:
     """Dense zero-based positions per symbol ordered by (timestamp, partition, offset).
 
-    ``day`` is the dense rank of the symbol's UTC dates. Rows are numbered inside
-    time chunks (five minutes by default; a chunk must divide a day) and shifted by the
-    counts of earlier chunks; the day rank is computed on the small chunk table
-    and arrives through the same join, so one busy symbol is spread over many
-    tasks.
+    ``day`` is the dense rank of the symbol's UTC dates. Ticks are sorted over all tasks by ranges
+    of equal size, so a busy symbol fills as many tasks as it needs, whatever its rate. The sorted
+    ticks are kept in the shared checkpoint folder. A small table of how many ticks each
+    symbol has per range and date then turns places in a range into positions.
     """
-    if 86_400 % chunk_seconds:
-        raise ValueError("chunk_seconds must divide a day")
-    t = ticks.where(F.col("symbol").isNotNull())
-
-    def with_day(chunks: DataFrame) -> DataFrame:
-        dated = chunks.withColumn("_date", utc_date("_chunk"))
-        ranks = dated.select("symbol", "_date").distinct().withColumn(
-            "day",
-            (F.dense_rank().over(Window.partitionBy("symbol").orderBy("_date")) - 1).cast("long"),
-        )
-        return dated.join(ranks, ["symbol", "_date"]).drop("_date")
-
-    numbered = dense_positions(
-        t,
-        ["symbol"],
-        [F.col("timestamp"), F.col("partition"), F.col("offset")],
-        chunk=floor_to("timestamp", chunk_seconds),
-        chunk_columns=with_day,
+    order = ["symbol", "timestamp", "partition", "offset"]
+    placed = (
+        ticks.where("symbol IS NOT NULL").select(*order, "price", "volume")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_at", F.monotonically_increasing_id())  # the range in the upper bits, the row below
+        .checkpoint()
+        .withColumns({"_range": F.shiftright("_at", 33), "_date": utc_date("timestamp")})
     )
-    return numbered.select("symbol", "idx", "day", "timestamp", "price", "volume")
+    part = ["symbol", "_range", "_date"]
+    along = Window.partitionBy("symbol").orderBy("_range", "_date").rowsBetween(Window.unboundedPreceding, -1)
+    dates = Window.partitionBy("symbol").orderBy("_date")
+    parts = placed.groupBy(*part).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        *part, (F.coalesce(F.sum("_n").over(along), F.lit(0)) - F.col("_first")).alias("_shift"), (F.dense_rank().over(dates) - 1).cast("long").alias("day")
+    )
+    return placed.join(parts, part).select("symbol", (F.col("_at") + F.col("_shift")).alias("idx"), "day", "timestamp", "price", "volume")
 
 
 def session_bounds(series: DataFrame) -> DataFrame:
