@@ -37,10 +37,20 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert kept[got.good].mean() > 0.95 and kept[~got.good].mean() < 0.4
 
 
-def test_quality_without_ratings(spark):
-    model = quality.fit_grades(spark.createDataFrame([("a", None)], "text string, grade int"))
-    texts = spark.createDataFrame([(None,), ("word",)], "text string")
-    assert texts.select(quality.graded(F.col("text"), model, 2).alias("g")).where("g.tail_probability = 1").count() == 2
+def test_grades_that_were_never_given_are_not_expected(spark):
+    texts = spark.createDataFrame([(None,), ("word",), ("word",)], "text string")
+    for known in ([("a", None)], [("bad words", 0), ("poor words", 1), (None, 1)] * 9):
+        model = quality.fit_grades(spark.createDataFrame(known, "text string, grade int"))
+        assert texts.select(quality.graded(F.col("text"), model, 2).alias("g")).where("g.tail_probability = 0").count() == 3
+        assert texts.limit(0).select(quality.graded(F.col("text"), model, 2)).count() == 0
+
+
+def test_rated_texts_are_chosen_by_id(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 30}", "x") for i in range(90)] + [(None, "none", "x")], "doc_id long, text string, grade string")
+    grades = spark.createDataFrame([(i, i % 2 if i < 80 else None) for i in range(200)], "doc_id long, grade int")
+    rated = sorted(map(tuple, quality.rated_texts(docs.drop("grade"), grades, 1000).collect()))
+    assert rated == sorted({(f"text {i % 30}", i % 2) for i in range(80)})
+    assert sorted(map(tuple, quality.rated_texts(docs.drop("grade"), grades, 7).collect()))[0] in rated
 
 
 def test_copies_do_not_fill_the_sample(spark):

@@ -1,6 +1,10 @@
 """Main text and URL verdicts of web pages."""
 
-from tickloom.llm.page_text import main_text
+import time
+
+from pyspark.sql import functions as F
+
+from tickloom.llm.page_text import main_text, main_text_column
 from tickloom.llm.url_filter import Rule, judge_urls
 
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var a = "</p>";</script></head><body>
@@ -55,6 +59,28 @@ def test_main_text_inside_marked_elements():
     assert main_text(pages[3]).count(text) == main_text(pages[6]).count(text) == 2
 
 
+def test_names_inside_an_article():
+    text = "A paragraph that holds quite a few words of running text."
+    kept = ['p class="share-price"', 'div class="search-results"', 'h2 id="social-impact"', 'section id="related-work"', 'p class="lead notice-period"']
+    gone = ['div class="comment-list"', 'ul id="comments"', 'div class="left share-buttons"', 'section class="related_posts"', "div class=ad"]
+    blocks = "".join(f"<{tag}>{tag.split()[0]} {k}</{tag.split()[0]}>" for k, tag in enumerate([*kept, *gone]))
+    lines = main_text(f"<body><article><p>{text}</p>{blocks}<p>{text}</p></article></body>").split("\n")
+    assert lines == [text, *(f"{tag.split()[0]} {k}" for k, tag in enumerate(kept)), text]
+
+
+def test_unclosed_tags_take_no_more_than_their_share():
+    begin = time.monotonic()
+    for tag in ("div", "b", "article", "p"):
+        assert main_text(f"<{tag}>word " * 100_000 + "</i>" * 100_000).count("word") == 100_000
+    assert time.monotonic() - begin < 60
+
+
+def test_pages_as_a_column(spark):
+    pages = spark.createDataFrame([("<p>a",), ("<p>a",), (None,)], "html string")
+    assert [r[0] for r in pages.select(main_text_column(F.col("html"))).collect()] == ["a", "a", ""]
+    assert pages.limit(0).select(main_text_column(F.col("html"))).collect() == []
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<script>x") == main_text("<p> </p>") == ""
     assert main_text("just  text") == "just text"

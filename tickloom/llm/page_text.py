@@ -13,6 +13,7 @@ except the text known to be something else.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,6 +45,12 @@ MARKED = frozenset(
     "newsletter notice notification popup promo promoted related replies reply respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that only say what form an element has. Inside an article a name marks an element if it holds nothing but
+#: marking words and these: "comment-list" does, "share-price" and "related-work" don't.
+FORM_WORDS = frozenset(
+    "area articles bar block body box button buttons container content count form group icons inner item items links list "
+    "outer panel posts reader row section slot stories text thread title top unit user wrap wrapper".split()
+)
 #: Elements that end an open paragraph when they begin.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol "
@@ -62,6 +69,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[list] = []
         self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.inside = Counter()  # open elements by name
         self.names, self.parents, self.marks = [""], [0], [False]
         self.parts: list[str] = []
         self.tags = 0
@@ -79,14 +87,23 @@ class _Lines(HTMLParser):
         if tag in ("html", "body", "main", "article"):
             return False
         if tag == "header":
-            return not any(name in ("main", "article") for name, _, _ in self.open)
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
-        return not MARKED.isdisjoint(words)
+            return not self._in_article()
+        names = [v.lower() for k, v in attrs if k in ("class", "id", "role") and v]
+        if not self._in_article():
+            return any(w in MARKED for name in names for w in _WORD.findall(name))
+        for name in " ".join(names).split():
+            words = set(_WORD.findall(name))
+            if words & MARKED and words <= MARKED | FORM_WORDS:
+                return True
+        return False
+
+    def _in_article(self) -> bool:
+        return self.inside["main"] + self.inside["article"] > 0
 
     def handle_starttag(self, tag, attrs):
         if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD:
             self._close("head")
-        if tag in ENDS_PARAGRAPH and any(name == "p" for name, _, _ in self.open):
+        if tag in ENDS_PARAGRAPH and self.inside["p"]:
             self._close("p")
         marked = self._marked(tag, attrs)
         if tag not in INLINE or marked:
@@ -103,10 +120,10 @@ class _Lines(HTMLParser):
         self.names.append(tag)
         self.parents.append(parent)
         self.marks.append(marked)
-        inside_article = any(name in ("main", "article") for name, _, _ in self.open)
-        if tag not in INLINE and not inside_article and tag not in ("p", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6"):
+        if tag not in INLINE and not self._in_article() and tag not in ("p", "li", "tr", "h1", "h2", "h3", "h4", "h5", "h6"):
             region = element
         self.open.append((tag, region, element))
+        self.inside[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -114,11 +131,17 @@ class _Lines(HTMLParser):
             self.handle_endtag(tag)
 
     def _close(self, tag: str) -> None:
-        at = max((i for i, (name, _, _) in enumerate(self.open) if name == tag), default=0)
-        if at:
-            if any(name not in INLINE or self.marks[element] for name, _, element in self.open[at:]):
+        """End the innermost open element of this name and all in it; nothing if there is none."""
+        if not self.inside[tag]:
+            return
+        ends, name = False, ""
+        while name != tag:
+            name, _, element = self.open[-1]
+            if not ends and (name not in INLINE or self.marks[element]):
                 self._end_line()
-            del self.open[at:]
+                ends = True
+            self.open.pop()
+            self.inside[name] -= 1
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -184,13 +207,10 @@ def _content(page: _Lines, clusters: list[int]) -> list[bool]:
     regions = {page.lines[k][2] for k in clusters}
     if not regions or any(page.names[r] in ("main", "article") for r in regions):
         return [line[2] in regions for line in page.lines]
-    around = min(regions)
-    for region in regions:
-        while region != around:
-            if region > around:
-                region = page.parents[region]
-            else:
-                around = page.parents[around]
+    held = [k in regions for k in range(len(page.names))]  # regions in each element
+    for k in range(len(held) - 1, 0, -1):
+        held[page.parents[k]] += held[k]
+    around = max(k for k, n in enumerate(held) if n == len(regions))
     if page.names[around] in ("", "html", "body"):
         # Menus without a mark stand here too, before and after the text.
         return [clusters[0] <= k <= clusters[-1] or line[2] in regions for k, line in enumerate(page.lines)]
@@ -229,7 +249,10 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
 
 def main_text_column(html: Column, sigma: float = 1.0) -> Column:
-    """``main_text`` of a column of whole pages; null pages give an empty text."""
+    """``main_text`` of a column of whole pages; null pages give an empty text.
+
+    Each page is judged by itself, so repeated rows get equal texts.
+    """
 
     @F.pandas_udf("string")
     def texts(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -107,7 +107,7 @@ def fit_grades(rated: DataFrame, sample: int = 6000, text_col: str = "text", gra
     """A model of integer grades from 0, fitted to ``sample`` different rated texts chosen by hash.
 
     Rows without a grade are left out. The driver gets feature numbers of at most
-    ``sample`` rows. With no rated rows or one grade, every document reaches it.
+    ``sample`` rows. A grade above all rated ones is never expected.
     """
     known = rated.where(F.col(grade_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")
@@ -124,10 +124,27 @@ def fit_grades(rated: DataFrame, sample: int = 6000, text_col: str = "text", gra
     return train([np.frombuffer(r.buckets, "<i4") for r in rows], np.array([r.grade for r in rows], int))
 
 
+def rated_texts(docs: DataFrame, grades: DataFrame, sample: int = 6000) -> DataFrame:
+    """``text, grade`` of ``sample`` different rated documents, those with the smallest text hashes.
+
+    They are chosen by id and text hash alone; then only the chosen ids, ``sample`` at most, are sent
+    to the documents. So the texts never move, however many ratings there are. Of documents with the
+    same text and grade the one with the smallest id counts. ``grades`` holds ``doc_id, grade``.
+    """
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("_hash"))
+    chosen = (
+        hashed.join(grades.where("grade IS NOT NULL"), "doc_id")
+        .groupBy("_hash", "grade").agg(F.min("doc_id").alias("doc_id"))
+        .orderBy("_hash", "grade").limit(sample).select("doc_id", "grade")
+    )
+    return docs.join(F.broadcast(chosen), "doc_id").select("text", "grade")
+
+
 def graded(text: Column, model: GradeModel, wanted: int) -> Column:
     """Struct ``expected_grade, tail_probability`` of a text column; the tail starts at grade ``wanted``.
 
-    Null texts are graded like empty ones.
+    Null texts are graded like empty ones, and repeated rows alike. A grade that no rated text
+    had has probability 0.
     """
 
     @F.pandas_udf("expected_grade double, tail_probability double")
@@ -136,7 +153,7 @@ def graded(text: Column, model: GradeModel, wanted: int) -> Column:
         return pd.DataFrame(
             {
                 "expected_grade": [float(t.sum()) for t in tails],
-                "tail_probability": [float(t[wanted - 1]) if 0 < wanted <= len(t) else float(wanted <= 0) or 1.0 for t in tails],
+                "tail_probability": [float(t[wanted - 1]) if 0 < wanted <= len(t) else float(wanted <= 0) for t in tails],
             }
         )
 

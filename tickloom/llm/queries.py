@@ -22,6 +22,7 @@ from tickloom.llm import (
     url_filter,
     web_archives,
 )
+from tickloom.llm.common import checkpointed
 from tickloom.session import run_folder
 
 #: Hosts and paths with a fixed verdict.
@@ -115,7 +116,7 @@ def document_grades(spark: SparkSession, folder: str, least_probability: float =
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    model = quality.fit_grades(docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id"))
+    model = quality.fit_grades(checkpointed(quality.rated_texts(docs, labels.select("doc_id", grade.alias("grade")))))
     return (
         docs.select("doc_id", quality.graded(F.col("text"), model, wanted=2).alias("g"))
         .select("doc_id", "g.*")
