@@ -19,8 +19,14 @@ from tickloom.session import run_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; those without a letter or a clear language go."""
+    """Documents whose language is recognised; those without a letter or a clear language go.
+
+    Null and empty texts go, repeated rows share their fate. The languages are learned from the
+    labelled documents, so it is an error if there are documents but no labelled one.
+    """
     model = language.fit_languages(docs)
+    if not model.languages and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language, so no language can be recognised")
     return docs.where(language.predicted_language(F.col("text"), model)["accepted"])
 
 
