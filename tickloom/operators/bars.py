@@ -55,12 +55,15 @@ def _distinct_time_bars(ticks: DataFrame, time_col: str, width_seconds: int, ord
     """Bars of ticks that may hold re-read copies of records, with one exchange of decoded ticks.
 
     Copies share symbol and time, so the exchange by symbol and window that the bars need also brings
-    copies together.
+    copies together. Rows without a time are dropped at the end: a filter on a decoded time would move
+    down to the scan and parse every payload a second time.
     """
     start = F.floor(epoch_micros(time_col) / F.lit(width_seconds * MICROS_PER_SECOND)).alias("_w")
     columns = dict.fromkeys(["price", "volume", *order, "topic", "partition", "offset"])
-    dealt = ticks.where(F.col(time_col).isNotNull()).select("symbol", start, *columns).repartition("symbol", "_w")
-    bars = dealt.dropDuplicates(["symbol", "_w", *RECORD_ID]).groupBy("symbol", "_w").agg(*_ohlcv("price", order_key(order)))
+    dealt = ticks.select("symbol", start, *columns).repartition("symbol", "_w")
+    distinct = dealt.dropDuplicates(["symbol", "_w", *RECORD_ID])
+    bars = distinct.groupBy("symbol", "_w").agg(*_ohlcv("price", order_key(order)), F.max("_w").alias("_timed"))
+    bars = bars.where("_timed IS NOT NULL")
     window = window_struct(F.timestamp_micros(F.col("_w") * F.lit(width_seconds * MICROS_PER_SECOND)), width_seconds)
     return bars.select("symbol", window.alias("window"), "open", "high", "low", "close", "volume")
 
