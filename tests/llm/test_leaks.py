@@ -1,6 +1,7 @@
 """Benchmark items in documents: exact, edited, and look-alikes."""
 
 import random
+import time
 
 from tickloom.llm.benchmark_leaks import aligned, benchmark_leaks
 
@@ -13,6 +14,55 @@ def test_alignment():
     assert aligned([item] * 5, [c.split() for c in cases]).tolist() == [1.0, 1.0, 0.9, 0.5, 0.0]
 
 
+def plain_alignment(item, passage):
+    """Matches of the best local alignment, cell by cell; of equal scores the one with more matches."""
+    above, best = [(0, 0)] * (len(passage) + 1), (0, 0)
+    for word in item:
+        row = [(0, 0)]
+        for j, other in enumerate(passage):
+            score, matches = above[j]
+            step = (score + 2, matches + 1) if word == other else (score - 1, matches)
+            gaps = [(score - 1, matches) for score, matches in (above[j + 1], row[j])]
+            row.append(max(step, *gaps, (0, 0)))
+        above, best = row, max(best, *row)
+    return best[1] / len(item)
+
+
+def test_alignment_equals_plain_smith_waterman():
+    rng = random.Random(5)
+    pairs = [([rng.choice("abcd") for _ in range(rng.randint(1, 12))], [rng.choice("abcde") for _ in range(rng.randint(1, 30))])
+             for _ in range(400)]
+    assert aligned(*map(list, zip(*pairs))).tolist() == [plain_alignment(*pair) for pair in pairs]
+
+
+def test_leaks_equal_alignment_of_whole_documents(spark):
+    rng = random.Random(8)
+    items = [[rng.choice("abcdefghijkl") + str(k) for _ in range(rng.randint(5, 25))] for k in range(6)]
+    docs = []
+    for item in items * 8:
+        kept = [w if rng.random() > 0.15 else "changed" for w in item if rng.random() > 0.05]
+        docs.append([*(f"x{rng.randint(0, 99)}" for _ in range(rng.randint(0, 60))), *kept, *(["filler"] * rng.randint(0, 9))])
+    def run(item, doc):
+        grams = {tuple(doc[i : i + 3]) for i in range(len(doc) - 2)}
+        return any(tuple(item[i : i + 3]) in grams for i in range(len(item) - 2))
+
+    want = {(d, i): plain_alignment(item, doc) for d, doc in enumerate(docs) for i, item in enumerate(items) if run(item, doc)}
+    rows = spark.createDataFrame([(d, " ".join(doc), "x", 1) for d, doc in enumerate(docs)], DOCS)
+    found = benchmark_leaks(rows, spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], ITEMS)).collect()
+    want = {pair: share for pair, share in want.items() if share >= 0.8}
+    assert 10 < len(want) < len(docs)
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == want
+
+
+def test_one_word_repeated_very_often(spark):
+    docs = [(1, "ha " * 80_000, "x", 1), (2, "ha " * 80_000 + "he said ha ha ha ha ha to them", "x", 1)]
+    bench = spark.createDataFrame([(7, "he said ha ha ha ha ha to them")], ITEMS)
+    began = time.monotonic()
+    found = benchmark_leaks(spark.createDataFrame(docs, DOCS), bench).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(2, 7, 1.0)]
+    assert time.monotonic() - began < 60
+
+
 def test_leaks(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]

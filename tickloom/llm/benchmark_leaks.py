@@ -1,8 +1,9 @@
 """Documents that contain benchmark items, also edited ones.
 
-Every run of three words of an item is a seed that leads to passages which may hold
-the item. Each passage around a seed is then aligned with its item word by word
-(Smith-Waterman), which allows for changed, added and missing words.
+Runs of three words of an item are seeds that lead to passages which may hold the item.
+Passages are aligned with their item word by word (Smith-Waterman), which allows for
+changed, added and missing words. Those around the rarest seeds come first; a common
+phrase leads to an alignment only where no passage before it held the whole item.
 """
 
 from __future__ import annotations
@@ -91,6 +92,33 @@ def aligned(items: list[list[str]], passages: list[list[str]]) -> np.ndarray:
     return (best % _SCALE) / np.array([max(1, len(x)) for x in items])
 
 
+def _best_places(
+    sought: pd.Series, words: pd.Series, bounds: pd.Series, similarity: float
+) -> list[tuple[float, str | None]]:
+    """Similarity and text of the best window of each row, or 0 and None below ``similarity``."""
+    items, texts = [x.split() for x in sought], [x.split() for x in words]
+    counts = [Counter(x) for x in items]
+    windows = [np.maximum(b, 0).reshape(-1, 2).tolist() for b in bounds]
+    best: list[tuple[float, str | None]] = [(0.0, None)] * len(items)
+    left = list(range(len(items)))
+    for turn in range(max(map(len, windows), default=0)):
+        left = [row for row in left if turn < len(windows[row]) and best[row][0] < 1]
+        tried = []
+        for row in left:
+            lo, hi = windows[row][turn]
+            passage = texts[row][lo:hi]
+            # No alignment matches more words than the two have in common in any order.
+            common = (counts[row] & Counter(passage)).total() / len(items[row])
+            if common >= similarity and common > best[row][0]:
+                tried.append((row, passage))
+        for part in slices(np.array([len(items[row]) * len(passage) for row, passage in tried], int)) if tried else ():
+            shares = aligned([items[row] for row, _ in tried[part]], [passage for _, passage in tried[part]])
+            for (row, passage), share in zip(tried[part], shares.tolist(), strict=True):
+                if share >= similarity and share > best[row][0]:
+                    best[row] = (share, " ".join(passage))
+    return best
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -103,7 +131,8 @@ def benchmark_leaks(
     """One row per document and item found in it: ``doc_id, item_id, similarity, passage``.
 
     An item is found if at least ``similarity`` of its words align with a passage and
-    three words in a row are unchanged. Case and punctuation do not count. Items of
+    three words in a row are unchanged. ``passage`` is the place with the greatest
+    similarity, of equal ones that with the rarest seed. Case and punctuation do not count. Items of
     fewer than three words, null texts, and rows without an id are never found; items
     and documents that repeat are reported once.
     """
@@ -120,10 +149,14 @@ def benchmark_leaks(
     grams = checkpointed(_item_grams(items, SEED))
     longest = items.agg(F.max("length")).first()[0] or 0
     reach = 3 * longest + 2
+    span = 8 * reach
     bits = _filter(grams)
 
     def passages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Stretches of text around n-grams that pass the filter, with those n-grams."""
+        """Stretches of text around n-grams that pass the filter, with those n-grams.
+
+        N-grams of one stretch start within ``span`` words, so a stretch stays short in any text.
+        """
         passes = np.unpackbits(bits, bitorder="little").astype(bool)
         for frame in frames:
             texts = [_plain(t) for t in frame["text"]]
@@ -131,7 +164,8 @@ def benchmark_leaks(
                 rows = []
                 found, text, start = _grams(texts[part], SEED)
                 hit = np.flatnonzero(passes[_slot(found)])
-                far = np.flatnonzero((np.diff(text[hit]) != 0) | (np.diff(start[hit]) > 2 * reach)) + 1
+                apart = (np.diff(start[hit]) > 2 * reach) | (np.diff(start[hit] // span) != 0)
+                far = np.flatnonzero((np.diff(text[hit]) != 0) | apart) + 1
                 words, last = [], -1
                 for group in np.split(hit, far) if len(hit) else ():
                     if text[group[0]] != last:
@@ -151,49 +185,41 @@ def benchmark_leaks(
     hits = near.select("doc", "first", F.explode(F.arrays_zip("grams", "places")).alias("hit")).select(
         "doc", "first", F.col("hit.grams").alias("gram"), F.col("hit.places").alias("at")
     )
+    seen = hits.groupBy("gram").agg(F.count("*").alias("seen"))
+    seeds = checkpointed(grams.join(seen, "gram").join(items.select("item", "length"), "item").drop("slot"))
     # Of an alignment through a seed, each side has at most two other words for every word that
     # matches, or it would score more without that side. The wide window holds all such alignments;
     # the narrow one keeps a better-scoring part of the item nearby from hiding a whole one.
     slack = F.ceil(F.col("length") / 4) + 2
     begin = F.col("at") - F.col("place")
-    places = (
-        hits.join(grams.select("item", "gram", "place"), "gram")
-        .join(items.select("item", "length"), "item")
+    windows_of = (
+        hits.join(seeds, "gram")
         .groupBy("doc", "first", "item", "length", F.floor(begin / slack).alias("near"))
         .agg(
-            F.min(begin).alias("lo"),
-            F.max(begin).alias("hi"),
+            F.min("seen").alias("seen"),
+            (F.min(begin) - slack).alias("lo"),
+            (F.max(begin) + F.col("length") + slack).alias("hi"),
             F.min(F.col("at") - 3 * F.col("place")).alias("far_lo"),
             F.max(F.col("at") + SEED + 3 * (F.col("length") - F.col("place") - SEED)).alias("far_hi"),
         )
+        .groupBy("doc", "first", "item")
+        .agg(F.array_sort(F.collect_list(F.struct("seen", "lo", "hi", "far_lo", "far_hi"))).alias("windows"))
     )
-    narrow = F.struct((F.col("lo") - slack).alias("lo"), (F.col("hi") + F.col("length") + slack).alias("hi"))
-    wide = F.struct(F.col("far_lo").alias("lo"), F.col("far_hi").alias("hi"))
-    lo = F.greatest(F.col("window.lo"), F.lit(0))
-    cut = F.slice("all", (lo + 1).cast("int"), (F.col("window.hi") - lo).cast("int"))
-    pairs = (
-        places.select("doc", "first", "item", F.explode(F.array(narrow, wide)).alias("window"))
-        .join(near.select("doc", "first", F.split("words", " ").alias("all")), ["doc", "first"])
-        .join(items.select("item", F.col("words").alias("sought")), "item")
-        .select("doc", "item", "sought", F.array_join(cut, " ").alias("passage"))
-    )
+    bounds = F.flatten(F.transform("windows", lambda w: F.array(w["lo"], w["hi"], w["far_lo"], w["far_hi"])))
 
-    @F.pandas_udf("double")
-    def share(sought: pd.Series, passage: pd.Series) -> pd.Series:
-        a, b = [x.split() for x in sought], [x.split() for x in passage]
-        # No alignment matches more words than the two have in common in any order.
-        common = np.array([(Counter(x) & Counter(y)).total() / max(1, len(x)) for x, y in zip(a, b, strict=True)])
-        likely = np.flatnonzero(common >= similarity)
-        a, b = [a[i] for i in likely], [b[i] for i in likely]
-        sizes = np.array([len(x) * len(y) for x, y in zip(a, b, strict=True)], int)
-        out = np.zeros(len(common))
-        out[likely] = np.concatenate([aligned(a[p], b[p]) for p in slices(sizes) if a] or [np.zeros(0)])
-        return pd.Series(out)
+    @F.pandas_udf("similarity double, passage string")
+    def best_place(sought: pd.Series, words: pd.Series, bounds: pd.Series) -> pd.DataFrame:
+        """The best of each row's windows, aligned in their order until one holds the whole item."""
+        parts = [_best_places(sought[p], words[p], bounds[p], similarity) for p in slices(words.str.len().to_numpy())]
+        return pd.DataFrame([row for part in parts for row in part], columns=["similarity", "passage"])
 
     return (
-        pairs.withColumn("similarity", share("sought", "passage"))
-        .where(F.col("similarity") >= similarity)
+        windows_of.select("doc", "first", "item", bounds.alias("bounds"))
+        .join(near.select("doc", "first", "words"), ["doc", "first"])
+        .join(items.select("item", F.col("words").alias("sought")), "item")
+        .select("doc", "item", best_place("sought", "words", "bounds").alias("place"))
+        .where(F.col("place.similarity") >= similarity)
         .groupBy(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"))
-        .agg(F.max(F.struct("similarity", -F.length("passage"), "passage")).alias("best"))
+        .agg(F.max(F.struct("place.similarity", -F.length("place.passage"), "place.passage")).alias("best"))
         .select("doc_id", "item_id", "best.similarity", "best.passage")
     )
