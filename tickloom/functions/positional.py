@@ -53,6 +53,26 @@ def dense_positions(
     )
 
 
+def sorted_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Number rows 0, 1, 2, ... per key in ``order``, whatever a key's share of the rows.
+
+    Rows are sorted over all tasks by ranges of equal size and kept in the shared checkpoint
+    folder. A small table of how many rows each key has per range turns places into numbers.
+    Keys must not be null.
+    """
+    placed = (
+        df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        .withColumn("_at", F.monotonically_increasing_id())  # the range in the upper bits, the row below
+        .checkpoint()
+        .withColumn("_range", F.shiftright("_at", 33))
+    )
+    along = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(*keys, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_range", (F.coalesce(F.sum("_n").over(along), F.lit(0)) - F.col("_first")).alias("_shift")
+    )
+    return placed.join(parts, [*keys, "_range"]).withColumn(out, F.col("_at") + F.col("_shift")).drop("_at", "_range", "_shift")
+
+
 def running_sum(
     df: DataFrame,
     keys: Sequence[str],

@@ -64,26 +64,21 @@ def tick_table(records: DataFrame) -> DataFrame:
     return decode_ticks(distinct_records(records)).select(*TICK_COLUMNS)
 
 
+def missing_fields() -> "F.Column":
+    """Names of the payload fields that decoded ticks lack, in the order s, p, t, v."""
+    columns = {"s": "ticker", "p": "price", "t": "unix_timestamp", "v": "volume"}
+    names = F.array(*[F.when(F.col(column).isNull(), F.lit(name)) for name, column in columns.items()])
+    return F.filter(names, lambda x: x.isNotNull())
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Records whose payload lacks a usable symbol, price, trade time or volume.
 
     ``missing`` names the failed payload fields in the order s, p, t, v.
     """
-    parsed = distinct_records(records).select(
-        "partition",
-        "offset",
-        utf8("key").alias("key"),
-        utf8("value").alias("value"),
-        decode_payload("value").alias("_d"),
-    )
-    checks = F.array(
-        F.when(variant_text(F.col("_d.s")).isNull(), F.lit("s")),
-        F.when(F.col("_d.p").isNull(), F.lit("p")),
-        F.when(F.col("_d.t").isNull(), F.lit("t")),
-        F.when(F.col("_d.v").isNull(), F.lit("v")),
-    )
-    return parsed.select(
-        "partition", "offset", "key", "value", F.filter(checks, lambda x: x.isNotNull()).alias("missing")
+    ticks = decode_ticks(distinct_records(records), keep=("value",))
+    return ticks.select(
+        "partition", "offset", F.col("symbol").alias("key"), utf8("value").alias("value"), missing_fields().alias("missing")
     ).where(F.size("missing") > 0)
 
 

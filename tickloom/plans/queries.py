@@ -25,6 +25,7 @@ from ..operators import stats as ST
 from ..operators import watchlist as WL
 from ..schemas import BAR_COLUMNS, SERIES_COLUMNS, TICK_COLUMNS
 from ..session import run_folder
+from . import datasets as DS
 from . import jobs as J
 from . import kinds as K
 from . import models as M
@@ -291,6 +292,24 @@ def series_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_series_csv(spark, path)
 
 
+# --- derived data sets --------------------------------------------------------------------
+
+
+def topic_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trade topic rebuilt for reprocessing: every usable record at its new place."""
+    return DS.repair_topic_job(_records(spark, tables_dir), run_folder(spark, "repair")).rows
+
+
+def injected_trade_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trade topic with known anomalies in its ticks, to test live jobs on real market data."""
+    return DS.injected_topic_job(_records(spark, tables_dir), run_folder(spark, "injected-topic")).rows
+
+
+def simulated_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A simulated series like each observed one, with random labelled anomalies, as training data."""
+    return DS.simulated_training_job(_raw_series(spark, tables_dir), run_folder(spark, "simulated")).rows
+
+
 # --- anomaly specs, labels and injection --------------------------------------------------
 
 
