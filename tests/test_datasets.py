@@ -134,3 +134,52 @@ def test_simulated_series(spark, sf0001):
             deviation = statistics.stdev(observed[symbol])
             assert statistics.stdev(moves) == pytest.approx(deviation, rel=0.15)
             assert abs(statistics.mean(moves) - statistics.mean(observed[symbol])) < 5 * deviation / math.sqrt(len(moves))
+
+
+def plain_events(ticks, series):
+    """The ten sharpest falls, applied one after the other to lists of prices."""
+    by_symbol = defaultdict(list)
+    for t in ticks:
+        if t.symbol is not None and (t.price or 0) > 0:
+            by_symbol[t.symbol].append((t.timestamp, t.partition, t.offset, t.price))
+    falls = []
+    for symbol, rows in by_symbol.items():
+        prices = [row[3] for row in sorted(rows)]
+        for k in range(len(prices) // 60):
+            q = prices[60 * k : 60 * k + 60]
+            if q[-1] / q[0] < 1:
+                falls.append((q[-1] / q[0], symbol.encode(), k, q))
+    out = {}
+    for symbol, prices in series.items():
+        n, prices, covering = len(prices), list(prices), [[] for _ in prices]
+        for e, (_, _, _, q) in enumerate(sorted(falls)[:10], 1):
+            s = e * n // 11
+            r, b = min(s + 60, n), prices[s]
+            if b == 0:
+                continue
+            for j in range(r - s):
+                prices[s + j] = b * q[j] / q[0]
+                covering[s + j].append(e)
+            if r < n and prices[r] != 0:
+                factor = b * q[r - s - 1] / q[0] / prices[r]
+                prices[r:] = [p * factor for p in prices[r:]]
+        out |= {(symbol, i): (p, c) for i, (p, c) in enumerate(zip(prices, covering))}
+    return out
+
+
+def test_recorded_events_in_series(spark, sf0001):
+    records = load(spark, sf0001, "tick_records")
+    # Series made up for the test: events apart, events that overlap, prices of 0, and very short ones.
+    made = {"long": [100 + i % 7 for i in range(900)], "short": [50.0 + i % 5 for i in range(200)], "tiny": [3.0, 4.0, 5.0], "one": [2.0],
+            "zeros": [0.0 if i % 81 in (0, 60) else 9.0 for i in range(900)]}
+    rows = [(s, i, 0, float(p), 1.0) for s, prices in made.items() for i, p in enumerate(prices)]
+    series = spark.createDataFrame(rows + rows[:5], "symbol string, idx long, day long, price double, volume double")
+    run = DS.recorded_events_job(records, series, out_folder())
+    found = {(r.symbol, r.idx): (r.price, r.events) for r in run.rows.collect()}
+    want = plain_events(D.tick_table(records).collect(), made)
+    assert found.keys() == want.keys()
+    for place, (price, events) in want.items():
+        assert found[place] == (pytest.approx(price, rel=1e-9), events)
+    assert {e for _, events in want.values() for e in events} == {r.event for r in spark.read.parquet(run.beside).collect()} != set()
+    calm = DS.recorded_events_job(records.limit(0), series, out_folder())
+    assert calm.rows.where(F.size("events") > 0).count() == 0 and calm.rows.count() == len(rows)

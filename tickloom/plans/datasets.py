@@ -1,4 +1,4 @@
-"""Jobs that derive whole data sets: a repaired trade topic, a trade topic with known anomalies, and simulated training series."""
+"""Jobs that derive whole data sets: a repaired trade topic, one with known anomalies, and series for training and tests."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from ..operators import anomalies as AN
 from ..operators import decode as D
 from ..operators import overlay as OV
 from ..operators import placement as PL
+from ..operators import recorded as RC
 from ..operators import repair as RP
 from ..operators import series as S
 from ..operators import simulate as SI
@@ -134,3 +135,28 @@ def simulated_training_job(series: DataFrame, out: str, anomalies: int = 8, min_
     rows = clean.withColumnsRenamed({"price": "clean_price", "volume": "clean_volume"}).join(changed.drop("anomalous"), ["symbol", "idx"])
     rows.select("symbol", "idx", "day", "clean_price", "clean_volume", "price", "volume", "types").write.parquet(f"{out}/series")
     return Written(series.sparkSession.read.parquet(f"{out}/series"), f"{out}/series", f"{out}/labels")
+
+
+def recorded_events_job(records: DataFrame, series: DataFrame, out: str) -> Written:
+    """Replay the ten sharpest falls of a trade topic inside every series.
+
+    Writes the changed series to ``out/series`` and to ``out/labels`` where each event lies, with the
+    symbol and time that it was recorded at.
+    """
+    spark, base = series.sparkSession, S.distinct_series(series)
+    events = RC.sharpest_falls(D.tick_table(records))
+    if events:
+        placed = RC.placed_events(base, events).checkpoint()
+        changed = RC.with_events(base, events, placed)
+    else:
+        placed = spark.createDataFrame([], "symbol string, applied array<struct<event:int,s:bigint,r:bigint>>")
+        changed = base.select("symbol", "idx", "day", "price", "volume", F.array().cast("array<int>").alias("events"))
+    sources = spark.createDataFrame(
+        [(e, event["symbol"], event["time"]) for e, event in enumerate(events, 1)], "event int, source_symbol string, source_time timestamp"
+    )
+    spans = placed.select("symbol", F.explode("applied").alias("a")).select(
+        "symbol", "a.event", F.col("a.s").alias("start_idx"), F.col("a.r").alias("end_idx")
+    )
+    spans.join(F.broadcast(sources), "event").write.parquet(f"{out}/labels")
+    changed.write.parquet(f"{out}/series")
+    return Written(spark.read.parquet(f"{out}/series"), f"{out}/series", f"{out}/labels")

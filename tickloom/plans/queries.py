@@ -310,6 +310,11 @@ def simulated_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DS.simulated_training_job(_raw_series(spark, tables_dir), run_folder(spark, "simulated")).rows
 
 
+def recorded_event_injection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series with the ten sharpest falls of the trade topic replayed inside it."""
+    return DS.recorded_events_job(_records(spark, tables_dir), _raw_series(spark, tables_dir), run_folder(spark, "recorded")).rows
+
+
 # --- anomaly specs, labels and injection --------------------------------------------------
 
 
