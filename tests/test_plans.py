@@ -2,7 +2,9 @@
 
 import pytest
 
+from tickloom.operators import bars as B
 from tickloom.plans import queries as Q
+from tickloom.sources.tables import load
 
 BUILT_IN = [
     "tick_decode", "batch_time_bars", "trade_time_bars", "multi_width_bars", "bar_log_returns", "quiet_windows",
@@ -44,3 +46,9 @@ def test_bars_need_one_exchange_of_decoded_ticks(spark, sf0001, name):
     exchanges = [line for line in plan.splitlines() if "Exchange " in line]
     assert len(exchanges) == 1 and "value" not in exchanges[0]
     assert "value#" not in plan[: plan.index("Exchange ")]
+
+
+def test_bars_of_a_large_topic_are_cut_in_more_tasks(spark, sf0001):
+    records = load(spark, sf0001, "tick_records")
+    for cut in (B.record_time_bars, B.trade_time_bars):
+        assert ", 41)" in next(line for line in _plan(cut(records, rows=20_000_000)).splitlines() if "Exchange " in line)

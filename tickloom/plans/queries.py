@@ -37,6 +37,12 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "tick_records")
 
 
+def _bars(spark: SparkSession, tables_dir: str, cut=B.record_time_bars) -> DataFrame:
+    """15-second bars of the trade topic. Counting its rows reads only the footers of its files."""
+    records = _records(spark, tables_dir)
+    return cut(records, 15, rows=records.count())
+
+
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.tick_table(_records(spark, tables_dir))
 
@@ -76,28 +82,28 @@ def key_ticker_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_time_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """15-second OHLCV bars per symbol on record time."""
-    return B.record_time_bars(_records(spark, tables_dir), 15).select(*BAR_COLUMNS)
+    return _bars(spark, tables_dir).select(*BAR_COLUMNS)
 
 
 def trade_time_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """15-second OHLCV bars per symbol on exchange trade time."""
-    return B.trade_time_bars(_records(spark, tables_dir), 15).select(*BAR_COLUMNS)
+    return _bars(spark, tables_dir, B.trade_time_bars).select(*BAR_COLUMNS)
 
 
 def multi_width_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars of 15 s, 1 min, 1 h and 1 day in one table."""
-    base = B.record_time_bars(_records(spark, tables_dir), 15)
+    base = _bars(spark, tables_dir)
     return B.multi_width_bars(base, 15, [15, 60, 3600, 86400])
 
 
 def bar_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close-to-close log returns of 15-second bars."""
-    return B.bar_log_returns(B.record_time_bars(_records(spark, tables_dir), 15), 15)
+    return B.bar_log_returns(_bars(spark, tables_dir), 15)
 
 
 def bar_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """15-second bars on a regular grid per symbol and day, empty windows filled from the last close."""
-    return B.gap_filled_bars(B.record_time_bars(_records(spark, tables_dir), 15), 15)
+    return B.gap_filled_bars(_bars(spark, tables_dir), 15)
 
 
 def quiet_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
