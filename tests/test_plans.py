@@ -52,3 +52,8 @@ def test_bars_of_a_large_topic_are_cut_in_more_tasks(spark, sf0001):
     records = load(spark, sf0001, "tick_records")
     for cut in (B.record_time_bars, B.trade_time_bars):
         assert ", 41)" in next(line for line in _plan(cut(records, rows=20_000_000)).splitlines() if "Exchange " in line)
+
+
+def test_only_records_set_aside_are_moved(spark, sf0001):
+    plan = _plan(Q.decode_quarantine(spark, sf0001))
+    assert plan.index("Exchange ") < plan.index("Generate ")
