@@ -92,8 +92,10 @@ def injected_topic_job(records: DataFrame, out: str) -> Written:
     Writes the records with keys and places unchanged to ``out/topic`` and the labels to
     ``out/labels``. Records without a symbol or a price above 0 stay as they are.
     """
-    distinct = D.distinct_records(records)
-    ticks = D.decode_ticks(distinct).where("symbol IS NOT NULL AND price > 0").select("symbol", "timestamp", "partition", "offset", "price", "volume")
+    # Ticks move without their payloads. Payloads move once, by the columns that later join them with the changes.
+    distinct = D.distinct_records(records.repartition("partition", "offset"))
+    decoded = D.decode_ticks(records, keep=("topic",)).select("symbol", "timestamp", *D.RECORD_ID, "price", "volume")
+    ticks = decoded.dropDuplicates(["symbol", *D.RECORD_ID]).where("symbol IS NOT NULL AND price > 0").drop("topic")
     placed = sorted_positions(ticks, ["symbol"], ["timestamp", "partition", "offset"], "idx")
     series = placed.withColumn("day", F.lit(0).cast("long"))
     geo = AN.valid_geometry(series, tick_anomaly_specs(series)).checkpoint()
