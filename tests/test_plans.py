@@ -57,3 +57,10 @@ def test_bars_of_a_large_topic_are_cut_in_more_tasks(spark, sf0001):
 def test_only_records_set_aside_are_moved(spark, sf0001):
     plan = _plan(Q.decode_quarantine(spark, sf0001))
     assert plan.index("Exchange ") < plan.index("Generate ")
+
+
+@pytest.mark.parametrize("name", ["bar_gap_fill"])
+def test_bar_queries_deal_ticks_by_the_size_of_the_topic(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(B, "TICKS_PER_TASK", 50)
+    tasks = load(spark, sf0001, "tick_records").count() // 50 + 1
+    assert tasks > 8 and f", {tasks})" in _plan(getattr(Q, name)(spark, sf0001))
