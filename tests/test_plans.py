@@ -59,7 +59,7 @@ def test_only_records_set_aside_are_moved(spark, sf0001):
     assert plan.index("Exchange ") < plan.index("Generate ")
 
 
-@pytest.mark.parametrize("name", ["bar_gap_fill", "batch_time_bars"])
+@pytest.mark.parametrize("name", ["bar_gap_fill", "batch_time_bars", "trade_time_bars"])
 def test_bar_queries_deal_ticks_by_the_size_of_the_topic(spark, sf0001, monkeypatch, name):
     monkeypatch.setattr(B, "TICKS_PER_TASK", 50)
     tasks = load(spark, sf0001, "tick_records").count() // 50 + 1
