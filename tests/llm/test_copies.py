@@ -162,6 +162,33 @@ def test_many_edited_copies_of_a_line(spark):
     assert got == want and 200 < sum(got.values()) < 399
 
 
+def test_unrelated_lines_of_frequent_words_do_not_meet(spark, monkeypatch):
+    """Made-up lines from a small vocabulary, every tenth an edited copy of an earlier one."""
+    rng = random.Random(9)
+    words, lines, met = [f"w{i}" for i in range(200)], [], []
+    for i in range(1500):
+        line = rng.sample(words, rng.randint(12, 40))
+        if i % 10 == 9:
+            line = list(rng.choice(lines))
+            for _ in range(rng.randint(0, 5)):
+                line[rng.randrange(len(line))] = rng.choice(words)
+        lines.append(line)
+    docs = spark.createDataFrame(rows_of(enumerate(map(" ".join, lines))), SCHEMA)
+    pairs = similar_lines._pairs
+
+    def counted(a, b, *rest):
+        met.append(b.groupBy("word").count().selectExpr("sum(count * count)").first()[0] or 0)
+        return pairs(a, b, *rest)
+
+    monkeypatch.setattr(similar_lines, "_pairs", counted)
+    got = {r.doc_id: r.n_removed for r in similar_lines.drop_similar_lines(docs).collect()}
+    con = duckdb.connect()
+    con.register("documents", docs.toPandas())
+    want = {r[0]: r[2] for r in con.execute(similar_lines.SIMILAR_LINES_SQL).fetchall()}
+    assert got == want and sum(got.values()) > 50
+    assert max(met) < 100 * len(lines)
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_copies.copy_groups, exact_copies.drop_copies, simhash.near_groups,
